@@ -9,7 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aircast.config import WEATHER_COLUMNS
+from aircast.operators import audit as AU
+from aircast.operators import features as FE
 from aircast.operators import readings as R
+from aircast.operators import weather as W
+from aircast.schemas import WEATHER_TABLE
 from aircast.sources import payloads as P
 from aircast.sources.ranges import backfill_ranges as _backfill_ranges
 from aircast.sources.tables import read_table
@@ -147,3 +152,91 @@ def monthly_category_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aqi_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.aqi_percentiles_approx(deduped_readings(spark, data_dir))
+
+
+# ---------------------------------------------------------------- weather
+
+def _weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed hourly weather table built from the landed weather payloads."""
+    return W.weather_table(P.weather_hours(read_table(spark, data_dir, "weather_history")))
+
+
+def weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write the keyed hourly weather table, last arrival winning per hour."""
+    weather_history = read_table(spark, data_dir, "weather_history")
+    _write_and_scan(spark, P.weather_quarantine(weather_history), "quarantine_weather")
+    table = W.weather_table(P.weather_hours(weather_history))
+    path = work_path(spark, "weather")
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.schema(WEATHER_TABLE).parquet(path)
+
+
+def gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather table with NULL values filled from the next, then previous, known value."""
+    return W.gap_fill(_weather(spark, data_dir))
+
+
+# ---------------------------------------------------------------- stored features
+
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "aqi_features")
+
+
+def _base(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.clean_base(_features(spark, data_dir))
+
+
+def time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.time_bounds(_features(spark, data_dir))
+
+
+def change_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.change_rate(_base(spark, data_dir)).select("series_id", "timestamp", "aqi", "aqi_change_rate")
+
+
+def aqi_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.aqi_lags(_base(spark, data_dir))
+
+
+def rolling_aqi_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.rolling_aqi_stats(_base(spark, data_dir))
+
+
+def future_aqi_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.future_aqi_targets(_base(spark, data_dir))
+
+
+def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    joined = FE.joined_weather(_base(spark, data_dir), _weather(spark, data_dir))
+    return joined.select("series_id", "timestamp", "event_time", "aqi", *WEATHER_COLUMNS)
+
+
+def weather_join_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    weather = _weather(spark, data_dir)
+    return W.weather_join_loss(FE.joined_weather(_base(spark, data_dir), weather), weather)
+
+
+def weather_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.weather_rolling_features(_base(spark, data_dir), _weather(spark, data_dir))
+
+
+def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled training rows built from the stored features and the weather table."""
+    return FE.training_set(_features(spark, data_dir), _weather(spark, data_dir))
+
+
+def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    split = FE.chronological_split(training_set(spark, data_dir))
+    return split.select("series_id", "timestamp", "split")
+
+
+def repair_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.repair_change_rates(_features(spark, data_dir))
+
+
+def restate_store_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.restate_store_aqi(_features(spark, data_dir))
+
+
+def recompute_calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.recompute_calendar_fields(_features(spark, data_dir))

@@ -72,7 +72,7 @@ def row_window(df: DataFrame, key, order: str, exprs: WindowExprs, behind: int =
     if chunk_rows is None:
         w = Window.partitionBy(*keys).orderBy(order)
         out = df.withColumn(POS, F.row_number().over(w) - 1)
-        return out.select("*", *[c.alias(n) for n, c in exprs(w).items()])
+        return out.withColumns(exprs(w))
     if chunk_rows < max(behind, ahead, 1):
         raise ValueError("chunk_rows must cover the window reach")
     pos = with_positions(df, keys, order, block)
@@ -88,7 +88,7 @@ def row_window(df: DataFrame, key, order: str, exprs: WindowExprs, behind: int =
     spread = (pos.withColumn("_copy", F.explode(F.array_compact(F.array(*copies))))
               .withColumn("_chunk", F.col("_copy.c")).withColumn("_home", F.col("_copy.home")).drop("_copy"))
     w = Window.partitionBy(*keys, "_chunk").orderBy(POS)
-    out = spread.select("*", *[c.alias(n) for n, c in exprs(w).items()])
+    out = spread.withColumns(exprs(w))
     return out.where(F.col("_home")).drop("_chunk", "_home")
 
 
