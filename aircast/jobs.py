@@ -14,7 +14,10 @@ from aircast.operators import audit as AU
 from aircast.operators import features as FE
 from aircast.operators import readings as R
 from aircast.operators import weather as W
-from aircast.schemas import WEATHER_TABLE
+from aircast.functions.aqi import aqi_gapped as aqi_gapped_fn
+from aircast.plans import ingest as IN
+from aircast.schemas import FEATURE_TABLE_COLUMNS, POLLUTION_CURRENT, POLLUTION_HISTORY, WEATHER_TABLE
+from aircast.sources.feature_store import FeatureTable
 from aircast.sources import payloads as P
 from aircast.sources.ranges import backfill_ranges as _backfill_ranges
 from aircast.sources.tables import read_table
@@ -240,3 +243,69 @@ def restate_store_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recompute_calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return AU.recompute_calendar_fields(_features(spark, data_dir))
+
+
+# ---------------------------------------------------------------- ingest
+
+def _quarantine_pollution(spark: SparkSession, history: DataFrame | None, current: DataFrame | None) -> None:
+    empty_h = history if history is not None else spark.createDataFrame([], POLLUTION_HISTORY)
+    empty_c = current if current is not None else spark.createDataFrame([], POLLUTION_CURRENT)
+    _write_and_scan(spark, P.pollution_quarantine(empty_h, empty_c), "quarantine_pollution")
+
+
+def _new_table(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    table = FeatureTable(spark, work_path(spark, name))
+    table.create(rows)
+    return table.read()
+
+
+def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed history payloads become feature rows upserted into the stored table.
+
+    Readings are deduplicated by key before the change rate, which is
+    measured between consecutive new rows as the backfill writer does. The
+    merged table is written once.
+    """
+    history = _history(spark, data_dir)
+    _quarantine_pollution(spark, history, None)
+    readings = R.all_readings(P.history_readings(history), P.current_readings(
+        spark.createDataFrame([], POLLUTION_CURRENT)))
+    new = IN.feature_rows(R.dedupe_readings(readings))
+    new = FE.change_rate(new.drop("aqi_change_rate"))
+    new = new.select(*FEATURE_TABLE_COLUMNS)
+    stored = _features(spark, data_dir)
+    merged = stored.join(new.select("series_id", "timestamp"), ["series_id", "timestamp"], "left_anti") \
+        .unionByName(new)
+    return _new_table(spark, merged, "features_backfill")
+
+
+def _current_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = _current(spark, data_dir)
+    _quarantine_pollution(spark, None, current)
+    return IN.feature_rows(IN.latest_per_reading_key(P.current_readings(current)))
+
+
+def hourly_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ingest run over all landed current polls, merged into the stored table."""
+    merged = IN.merge_batch(_features(spark, data_dir), _current_batch(spark, data_dir))
+    return _new_table(spark, merged, "features_hourly")
+
+
+def change_vs_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new current reading against the latest earlier stored row of its series."""
+    new = IN.latest_per_reading_key(P.current_readings(_current(spark, data_dir)))
+    return IN.change_vs_stored(_features(spark, data_dir), new.select("series_id", "dt", aqi_gapped_fn("pm2_5").alias("aqi")))
+
+
+def hourly_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the hourly run once per landing hour, each merging into the previous table.
+
+    Every batch's writes land in their own partition of a change log, so the
+    table after any batch is the log up to it; rerunning from a batch onward
+    rewrites only the later partitions and gives the same final table.
+    """
+    current = P.current_readings(_current(spark, data_dir))
+    log, table = IN.replay_batches(_features(spark, data_dir), current, IN.landing_hour("arrival_seq"))
+    log_path = work_path(spark, "features_replay_log")
+    log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(log_path)
+    return _new_table(spark, table, "features_replay")

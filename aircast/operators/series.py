@@ -144,3 +144,25 @@ def prior_max(df: DataFrame, key, order: str, value: str, out: str, block: int)
             .join(carry, [*keys, "_blk"])
             .withColumn(out, F.greatest("_in", "_carry"))
             .drop("_blk", "_in", "_carry"))
+
+
+def carry_last(df: DataFrame, key, order: str, mapping: dict[str, str], block: int = DEFAULT_BLOCK) -> DataFrame:
+    """For each ``out: src`` pair add ``out``: the last non-NULL ``src`` strictly before the row.
+
+    Per series ordered by ``order`` (unique within a series). Values cross
+    block boundaries through a per-block summary, never a whole-series task.
+    """
+    keys = _keys(key)
+    o = F.col(order)
+    rows = df.withColumn("_blk", F.floor(o / F.lit(block)).cast("long"))
+    summary = rows.groupBy(*keys, "_blk").agg(
+        *[F.max_by(F.col(src), F.when(F.col(src).isNotNull(), o)).alias(f"_bl_{out}") for out, src in mapping.items()])
+    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, "_blk", *[F.last(f"_bl_{out}", ignorenulls=True).over(earlier).alias(f"_cr_{out}")
+                                            for out in mapping])
+    inside = Window.partitionBy(*keys, "_blk").orderBy(o).rowsBetween(Window.unboundedPreceding, -1)
+    out_df = rows.select("*", *[F.last(src, ignorenulls=True).over(inside).alias(f"_in_{out}")
+                                for out, src in mapping.items()]).join(carry, [*keys, "_blk"])
+    for out in mapping:
+        out_df = out_df.withColumn(out, F.coalesce(F.col(f"_in_{out}"), F.col(f"_cr_{out}")))
+    return out_df.drop("_blk", *[f"_in_{o_}" for o_ in mapping], *[f"_cr_{o_}" for o_ in mapping])
