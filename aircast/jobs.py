@@ -8,20 +8,23 @@ shared checkpoint folder and return a scan of what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aircast.config import WEATHER_COLUMNS
+from aircast.config import TRAINING_CUTOFF, WEATHER_COLUMNS
 from aircast.operators import audit as AU
 from aircast.operators import features as FE
 from aircast.operators import readings as R
 from aircast.operators import weather as W
 from aircast.functions.aqi import aqi_gapped as aqi_gapped_fn
 from aircast.plans import ingest as IN
+from aircast.plans import serving as SV
+from aircast.plans import training as TR
 from aircast.schemas import FEATURE_TABLE_COLUMNS, POLLUTION_CURRENT, POLLUTION_HISTORY, WEATHER_TABLE
 from aircast.sources.feature_store import FeatureTable
 from aircast.sources import payloads as P
 from aircast.sources.ranges import backfill_ranges as _backfill_ranges
-from aircast.sources.tables import read_table
-from aircast.session import work_path
+from aircast.sources.tables import read_table, table_path
+from aircast.session import path_signature, work_path
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,3 +312,133 @@ def hourly_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     log_path = work_path(spark, "features_replay_log")
     log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(log_path)
     return _new_table(spark, table, "features_replay")
+
+
+# ---------------------------------------------------------------- training
+
+def _split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.chronological_split(training_set(spark, data_dir))
+
+
+def _models(spark: SparkSession, data_dir: str) -> list:
+    """The three horizon models trained on this folder's stored features and weather."""
+    key = "|".join(path_signature(spark, table_path(data_dir, t)) for t in ("aqi_features", "weather_history"))
+    train = _split(spark, data_dir).where(F.col("split") == "train")
+    return TR.train_horizon_models(spark, train, key)
+
+
+def train_horizon_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit one forest per forecast day on all series' training rows and save it."""
+    return TR.model_summary(spark, _models(spark, data_dir))
+
+
+def score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = _models(spark, data_dir)
+    test = _split(spark, data_dir).where(F.col("split") == "test")
+    return TR.score_holdout(models, test)
+
+
+def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.holdout_metrics(spark, score_holdout(spark, data_dir))
+
+
+def daily_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job: build and split the training set, fit, evaluate and register three models.
+
+    Stage row counts are recorded in a table beside the registry. The three
+    new registry rows are appended to a copy of the registry and returned.
+    """
+    _write_and_scan(spark, stage_counts(spark, data_dir), "training_stage_counts")
+    models = _models(spark, data_dir)
+    test = _split(spark, data_dir).where(F.col("split") == "test")
+    metrics = TR.holdout_metrics(spark, TR.score_holdout(models, test))
+    registry = read_table(spark, data_dir, "model_registry")
+    entries = TR.registry_entries(spark, models, metrics, registry)
+    path = work_path(spark, "model_registry")
+    entries.write.mode("overwrite").parquet(f"{path}/new")
+    new = spark.read.parquet(f"{path}/new")
+    registry.unionByName(new.withColumn("run_id", F.xxhash64("model_name", "version")), allowMissingColumns=True) \
+        .write.mode("overwrite").parquet(f"{path}/registry")
+    return new
+
+
+def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per series left after each stage of building the training data."""
+    feats = _features(spark, data_dir)
+    pm = F.col("pm2_5")
+    after = F.col("timestamp") > TRAINING_CUTOFF
+    first = feats.groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("loaded"),
+        F.count_if(after).cast("long").alias("after_cutoff"),
+        F.count_if(after & (pm > 0) & ~F.isnan(pm)).cast("long").alias("_valid_raw"))
+    base = FE.clean_base(feats)
+    valid = base.groupBy("series_id").agg(F.count(F.lit(1)).alias("valid"))
+    weathered = (FE.joined_weather(base, _weather(spark, data_dir)).where(W.weather_complete())
+                 .groupBy("series_id").agg(F.count(F.lit(1)).alias("with_weather")))
+    split = _split(spark, data_dir).groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("features"),
+        F.count_if(F.col("split") == "train").cast("long").alias("train"),
+        F.count_if(F.col("split") == "test").cast("long").alias("test"))
+    wide = first.join(valid, "series_id", "left").join(weathered, "series_id", "left").join(split, "series_id", "left")
+    stages = ["loaded", "after_cutoff", "valid", "with_weather", "features", "train", "test"]
+    wide = wide.select("series_id", *[F.coalesce(F.col(s), F.lit(0)).cast("long").alias(s) for s in stages])
+    return wide.unpivot("series_id", stages, "stage", "rows")
+
+
+def select_models(spark: SparkSession, data_dir: str, pins: dict[int, int] | None = None) -> DataFrame:
+    """Model version each horizon serves: the pinned one, else the latest usable."""
+    return TR.select_models(read_table(spark, data_dir, "model_registry"), pins)
+
+
+# ---------------------------------------------------------------- serving
+
+def _serving_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return IN.latest_per_reading_key(P.current_readings(_current(spark, data_dir)))
+
+
+def _as_of(spark: SparkSession, data_dir: str) -> int:
+    return SV.default_as_of(P.current_readings(_current(spark, data_dir)))
+
+
+def recent_window(spark: SparkSession, data_dir: str, as_of: int | None = None) -> DataFrame:
+    """Readings and weather of the four days up to ``as_of`` (default: the latest reading)."""
+    as_of = _as_of(spark, data_dir) if as_of is None else as_of
+    return SV.recent_window(_serving_readings(spark, data_dir), _weather(spark, data_dir), as_of)
+
+
+def live_features(spark: SparkSession, data_dir: str, as_of: int | None = None) -> DataFrame:
+    return SV.live_features(recent_window(spark, data_dir, as_of))
+
+
+def current_conditions(spark: SparkSession, data_dir: str, as_of: int | None = None) -> DataFrame:
+    return SV.current_conditions(P.current_readings(_current(spark, data_dir)), as_of)
+
+
+def forecast_latest(spark: SparkSession, data_dir: str, as_of: int | None = None) -> DataFrame:
+    return SV.forecast_latest(live_features(spark, data_dir, as_of), _models(spark, data_dir))
+
+
+def worst_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SV.worst_day(forecast_latest(spark, data_dir))
+
+
+def health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SV.health_alerts(SV.worst_day(forecast_latest(spark, data_dir)))
+
+
+def forecast_report(spark: SparkSession, data_dir: str, as_of: int | None = None,
+                    models_root: str | None = None) -> DataFrame:
+    """The serving job: current AQI, forecasts, worst day and alert per series, written as a table.
+
+    With ``models_root`` the models are those ``select_models`` picks from the
+    registry, loaded from that folder; otherwise the models trained on this
+    folder's stored features are used.
+    """
+    as_of = _as_of(spark, data_dir) if as_of is None else as_of
+    if models_root:
+        models = TR.load_models(spark, select_models(spark, data_dir), models_root)
+    else:
+        models = _models(spark, data_dir)
+    forecasts = SV.forecast_latest(live_features(spark, data_dir, as_of), models)
+    current = current_conditions(spark, data_dir, as_of)
+    return _write_and_scan(spark, SV.forecast_report(forecasts, current), "forecast_report")

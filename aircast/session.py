@@ -88,3 +88,13 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 __all__ = ["build_session", "checkpoint_root", "work_path", "local_path", "path_exists",
            "write_text", "read_text"]
+
+
+def path_signature(spark: SparkSession, path: str) -> str:
+    """Length and modification time of a file or folder tree, as a change marker."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    status = fs.getFileStatus(hpath)
+    return f"{fs.makeQualified(hpath).toString()}:{summary.getLength()}:{status.getModificationTime()}"
