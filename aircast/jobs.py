@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aircast.config import TRAINING_CUTOFF, WEATHER_COLUMNS
 from aircast.operators import audit as AU
+from aircast.operators import coverage as CV
 from aircast.operators import features as FE
 from aircast.operators import readings as R
 from aircast.operators import weather as W
@@ -21,6 +22,8 @@ from aircast.plans import serving as SV
 from aircast.plans import training as TR
 from aircast.schemas import FEATURE_TABLE_COLUMNS, POLLUTION_CURRENT, POLLUTION_HISTORY, WEATHER_TABLE
 from aircast.sources.feature_store import FeatureTable
+from aircast.sources.weather_store import WeatherTable
+from aircast.streaming import ingest as ST
 from aircast.sources import payloads as P
 from aircast.sources.ranges import backfill_ranges as _backfill_ranges
 from aircast.sources.tables import read_table, table_path
@@ -442,3 +445,69 @@ def forecast_report(spark: SparkSession, data_dir: str, as_of: int | None = None
     forecasts = SV.forecast_latest(live_features(spark, data_dir, as_of), models)
     current = current_conditions(spark, data_dir, as_of)
     return _write_and_scan(spark, SV.forecast_report(forecasts, current), "forecast_report")
+
+
+# ---------------------------------------------------------------- streaming
+
+def _landed(data_dir: str, name: str) -> str:
+    """Stream source matching exactly one landed table file of a data folder."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def run_feature_stream(spark: SparkSession, source: str, initial: DataFrame, max_files_per_trigger: int | None = None,
+                       root: str | None = None) -> tuple[FeatureTable, str]:
+    """Start a feature table from ``initial`` and stream landed polls from ``source`` into it.
+
+    Returns the table and the folder holding its checkpoint, so the stream
+    can be restarted later with ``resume_feature_stream``.
+    """
+    root = root or work_path(spark, "feature_stream")
+    table = FeatureTable(spark, f"{root}/table")
+    table.create(initial)
+    resume_feature_stream(spark, source, root, max_files_per_trigger)
+    return table, root
+
+
+def resume_feature_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> FeatureTable:
+    """(Re)start the feature stream of ``root`` from its checkpoint and run until caught up."""
+    table = FeatureTable(spark, f"{root}/table")
+    ST.feature_ingest_stream(spark, source, table, f"{root}/checkpoint", f"{root}/quarantine",
+                             max_files_per_trigger)
+    return table
+
+
+def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed current polls into a feature table that starts as the stored one."""
+    table, _ = run_feature_stream(spark, _landed(data_dir, "pollution_current"), _features(spark, data_dir))
+    return table.read()
+
+
+def weather_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream landed weather payloads into the keyed hourly weather table."""
+    root = work_path(spark, "weather_stream")
+    table = WeatherTable(spark, f"{root}/table")
+    ST.weather_ingest_stream(spark, _landed(data_dir, "weather_history"), table, f"{root}/checkpoint",
+                             f"{root}/quarantine")
+    return table.read()
+
+
+def streaming_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuously updated latest reading, AQI and category per series from the poll stream."""
+    root = work_path(spark, "status_stream")
+    ST.latest_status_stream(spark, _landed(data_dir, "pollution_current"), f"{root}/status", f"{root}/checkpoint")
+    return ST.read_latest_version(spark, f"{root}/status")
+
+
+# ---------------------------------------------------------------- coverage
+
+def backfill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site: hours of its backfill window the landed history delivered."""
+    return CV.backfill_coverage(read_table(spark, data_dir, "monitor_sites"),
+                                P.parse_history_readings(_history(spark, data_dir)))
+
+
+def orphan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows of each feed whose site is not in the site registry."""
+    feeds = {"history": _history(spark, data_dir), "current": _current(spark, data_dir),
+             "weather": read_table(spark, data_dir, "weather_history")}
+    return CV.orphan_readings(read_table(spark, data_dir, "monitor_sites"), feeds)
