@@ -306,21 +306,26 @@ def change_vs_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the hourly run once per landing hour, each merging into the previous table.
 
-    Every batch's writes land in their own partition of a change log, so the
-    table after any batch is the log up to it; rerunning from a batch onward
-    rewrites only the later partitions and gives the same final table.
+    Every batch's writes land in a change log partitioned by landing day, so
+    the table after any batch is the log up to it; rerunning from a batch
+    onward rewrites only that day's and later partitions and gives the same
+    final table.
     """
     current = P.current_readings(_current(spark, data_dir))
     log, table = IN.replay_batches(_features(spark, data_dir), current, IN.landing_hour("arrival_seq"))
     log_path = work_path(spark, "features_replay_log")
-    log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(log_path)
+    (log.withColumn("landing_day", F.floor(F.col("batch") / 24).cast("long"))
+     .repartition("landing_day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("landing_day")
+     .parquet(log_path))
     return _new_table(spark, table, "features_replay")
 
 
 # ---------------------------------------------------------------- training
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.chronological_split(training_set(spark, data_dir))
+    """Training rows with their split, checkpointed once: fits, scoring and counts reuse them."""
+    return FE.chronological_split(training_set(spark, data_dir)).checkpoint(eager=True)
 
 
 def _models(spark: SparkSession, data_dir: str) -> list:

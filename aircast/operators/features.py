@@ -183,8 +183,7 @@ def training_set(aqi_features: DataFrame, weather: DataFrame, cutoff: int = TRAI
 
 def chronological_split(training: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Label each series' first floor(n * fraction) rows 'train', the rest 'test'."""
-    counts = training.groupBy("series_id").agg(F.count(F.lit(1)).alias("_n"))
-    pos = with_positions(training, "series_id", "timestamp").join(counts, "series_id")
+    pos = with_positions(training, "series_id", "timestamp", total="_n")
     split = F.when(F.col(POS) < F.floor(F.col("_n") * F.lit(fraction)), F.lit("train")).otherwise(F.lit("test"))
     return pos.withColumn("split", split).drop(POS, "_n")
 

@@ -38,21 +38,25 @@ def _keys(key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def with_positions(df: DataFrame, key, order: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+def with_positions(df: DataFrame, key, order: str, block: int = DEFAULT_BLOCK, total: str | None = None) -> DataFrame:
     """Add ``_pos``: 0-based position of each row within its series by ``order``.
 
-    ``order`` must be unique within a series. The per-block counts table has
-    one row per (series, block), so it is small; Spark's adaptive execution
-    broadcasts it when its measured size allows and shuffles it otherwise.
+    ``order`` must be unique within a series. Rows are numbered inside
+    (series, block) partitions; block sizes and their prefix sums come from
+    the same partitioned rows, so the input feeds one exchange that both
+    branches reuse. The per-block table has one row per (series, block), so
+    it is small; adaptive execution broadcasts it when its measured size
+    allows and shuffles it otherwise. With ``total`` the series' row count is
+    added under that name.
     """
     keys = _keys(key)
     blk = F.floor(F.col(order) / F.lit(block)).cast("long")
-    rows = df.withColumn("_blk", blk)
-    counts = rows.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     in_block = Window.partitionBy(*keys, "_blk").orderBy(order)
-    numbered = rows.withColumn("_r", F.row_number().over(in_block))
+    numbered = df.withColumn("_blk", blk).withColumn("_r", F.row_number().over(in_block))
+    counts = numbered.groupBy(*keys, "_blk").agg(F.max("_r").alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    extra = [F.sum("_n").over(Window.partitionBy(*keys)).alias(total)] if total else []
+    offsets = counts.select(*keys, "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"), *extra)
     return (numbered.join(offsets, [*keys, "_blk"])
             .withColumn(POS, (F.col("_off") + F.col("_r") - 1).cast("long"))
             .drop("_blk", "_r", "_off"))

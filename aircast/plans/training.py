@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import json
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -38,7 +39,8 @@ class ForestSettings:
     max_depth: int = FOREST_DEPTH
     seed: int = FOREST_SEED
     max_bins: int = 32
-    max_memory_mb: int = 64
+    # Node-split aggregation memory per task; None sizes it from the JVM heap.
+    max_memory_mb: int | None = None
 
 
 @dataclass
@@ -59,10 +61,33 @@ def forest_pipeline(target: str, features=FEATURE_COLUMNS, settings: ForestSetti
     forest = RandomForestRegressor(featuresCol="features", labelCol=target, predictionCol="prediction",
                                    numTrees=settings.num_trees, maxDepth=settings.max_depth,
                                    seed=settings.seed, featureSubsetStrategy="all",
-                                   maxBins=settings.max_bins, maxMemoryInMB=settings.max_memory_mb)
+                                   maxBins=settings.max_bins, maxMemoryInMB=settings.max_memory_mb or 64)
     return Pipeline(stages=[assembler, forest])
 
 
+def heap_bytes(spark: SparkSession) -> int:
+    """Maximum heap of the driver JVM (in local mode also the executors' heap)."""
+    return int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory())
+
+
+def sized(spark: SparkSession, settings: ForestSettings) -> tuple[ForestSettings, bool]:
+    """Settings with split memory sized to the heap, and whether fits may run concurrently.
+
+    A forest of 100 deep trees can exhaust a 1 GB heap at Spark's default
+    split memory, so small heaps get 32 MB and fit one horizon at a time.
+    """
+    heap = heap_bytes(spark)
+    parallel = heap >= 6 * 1024 ** 3
+    if settings.max_memory_mb is None:
+        budget = heap // (1024 ** 2) // (32 * (len(HORIZONS) if parallel else 1))
+        settings = replace(settings, max_memory_mb=int(max(32, min(512, budget))))
+    return settings, parallel
+
+
+# Models loaded or fitted in this driver process, by (application, folder).
+_LOADED: dict[tuple[str, str], list] = {}
+
+
 def fingerprint(*parts) -> str:
     """Stable short hash of the inputs that determine a model."""
     return hashlib.sha256(json.dumps(parts, sort_keys=True, default=str).encode()).hexdigest()[:20]
@@ -77,6 +102,9 @@ def train_horizon_models(spark: SparkSession, train_rows: DataFrame, key: str,
     folder, so a second job over the same inputs loads instead of refitting.
     """
     root = f"{checkpoint_root(spark).rstrip('/')}/aircast/models/{fingerprint(key, settings.__dict__, list(features))}"
+    memo = (spark.sparkContext.applicationId, root)
+    if memo in _LOADED:
+        return _LOADED[memo]
     done = f"{root}/_COMPLETE"
     out: list[HorizonModel] = []
     if path_exists(spark, done):
@@ -85,21 +113,30 @@ def train_horizon_models(spark: SparkSession, train_rows: DataFrame, key: str,
             m = meta[h]
             out.append(HorizonModel(h, PipelineModel.load(m["path"]), list(m["feature_columns"]), m["path"],
                                     int(m["training_rows"])))
+        _LOADED[memo] = out
         return out
+    fit_settings, parallel = sized(spark, settings)
     cached = train_rows.select(*features, *[f"future_aqi_day{h}" for h in HORIZONS]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = cached.count()
-        for h in HORIZONS:
-            model = forest_pipeline(f"future_aqi_day{h}", features, settings).fit(cached)
+
+        def fit(h: int) -> HorizonModel:
+            model = forest_pipeline(f"future_aqi_day{h}", features, fit_settings).fit(cached)
             path = f"{root}/day{h}"
             model.write().overwrite().save(path)
-            out.append(HorizonModel(h, model, list(features), path, n))
+            return HorizonModel(h, model, list(features), path, n)
+        if parallel:
+            with ThreadPoolExecutor(max_workers=len(HORIZONS)) as pool:
+                out = list(pool.map(fit, HORIZONS))
+        else:
+            out = [fit(h) for h in HORIZONS]
     finally:
         cached.unpersist()
     rows = [(m.horizon, m.path, m.feature_columns, m.training_rows) for m in out]
     schema = "horizon int, path string, feature_columns array<string>, training_rows long"
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").json(f"{root}/meta")
     spark.createDataFrame([(1,)], "ok int").coalesce(1).write.mode("overwrite").json(done)
+    _LOADED[memo] = out
     return out
 
 
