@@ -27,7 +27,7 @@ from aircast.streaming import ingest as ST
 from aircast.sources import payloads as P
 from aircast.sources.ranges import backfill_ranges as _backfill_ranges
 from aircast.sources.tables import read_table, table_path
-from aircast.session import path_signature, work_path
+from aircast.session import materialize, path_signature, work_path
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,16 +323,26 @@ def hourly_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- training
 
+# Materialised training splits of this driver process, by (application, inputs).
+_SPLITS: dict[tuple[str, str], DataFrame] = {}
+
+
+def _inputs_key(spark: SparkSession, data_dir: str) -> str:
+    return "|".join(path_signature(spark, table_path(data_dir, t)) for t in ("aqi_features", "weather_history"))
+
+
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training rows with their split, checkpointed once: fits, scoring and counts reuse them."""
-    return FE.chronological_split(training_set(spark, data_dir)).checkpoint(eager=True)
+    """Training rows with their split, materialised once: fits, scoring and counts reuse them."""
+    memo = (spark.sparkContext.applicationId, _inputs_key(spark, data_dir))
+    if memo not in _SPLITS:
+        _SPLITS[memo] = materialize(spark, FE.chronological_split(training_set(spark, data_dir)), "training_split")
+    return _SPLITS[memo]
 
 
 def _models(spark: SparkSession, data_dir: str) -> list:
     """The three horizon models trained on this folder's stored features and weather."""
-    key = "|".join(path_signature(spark, table_path(data_dir, t)) for t in ("aqi_features", "weather_history"))
-    train = _split(spark, data_dir).where(F.col("split") == "train")
-    return TR.train_horizon_models(spark, train, key)
+    return TR.train_horizon_models(spark, lambda: _split(spark, data_dir).where(F.col("split") == "train"),
+                                   _inputs_key(spark, data_dir))
 
 
 def train_horizon_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,18 +410,22 @@ def select_models(spark: SparkSession, data_dir: str, pins: dict[int, int] | Non
 
 # ---------------------------------------------------------------- serving
 
-def _serving_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return IN.latest_per_reading_key(P.current_readings(_current(spark, data_dir)))
+def _parsed_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current readings parsed once for a serving job and materialised, so the
+    as-of bound, the recent window and the current conditions share one parse."""
+    return materialize(spark, P.current_readings(_current(spark, data_dir)), "current_readings")
 
 
-def _as_of(spark: SparkSession, data_dir: str) -> int:
-    return SV.default_as_of(P.current_readings(_current(spark, data_dir)))
+def _window_inputs(spark: SparkSession, data_dir: str, as_of: int | None) -> tuple[DataFrame, DataFrame]:
+    current = _parsed_current(spark, data_dir)
+    as_of = SV.default_as_of(current) if as_of is None else as_of
+    recent = SV.recent_window(IN.latest_per_reading_key(current), _weather(spark, data_dir), as_of)
+    return current, recent
 
 
 def recent_window(spark: SparkSession, data_dir: str, as_of: int | None = None) -> DataFrame:
     """Readings and weather of the four days up to ``as_of`` (default: the latest reading)."""
-    as_of = _as_of(spark, data_dir) if as_of is None else as_of
-    return SV.recent_window(_serving_readings(spark, data_dir), _weather(spark, data_dir), as_of)
+    return _window_inputs(spark, data_dir, as_of)[1]
 
 
 def live_features(spark: SparkSession, data_dir: str, as_of: int | None = None) -> DataFrame:
@@ -442,13 +456,14 @@ def forecast_report(spark: SparkSession, data_dir: str, as_of: int | None = None
     registry, loaded from that folder; otherwise the models trained on this
     folder's stored features are used.
     """
-    as_of = _as_of(spark, data_dir) if as_of is None else as_of
+    current, recent = _window_inputs(spark, data_dir, as_of)
+    bound = SV.default_as_of(current) if as_of is None else as_of
     if models_root:
         models = TR.load_models(spark, select_models(spark, data_dir), models_root)
     else:
         models = _models(spark, data_dir)
-    forecasts = SV.forecast_latest(live_features(spark, data_dir, as_of), models)
-    current = current_conditions(spark, data_dir, as_of)
+    forecasts = SV.forecast_latest(SV.live_features(recent), models)
+    current = SV.current_conditions(current, bound)
     return _write_and_scan(spark, SV.forecast_report(forecasts, current), "forecast_report")
 
 

@@ -18,6 +18,7 @@ from aircast.functions.calendar import calendar_parts, epoch_to_instant
 from aircast.operators.readings import latest_per_key
 from aircast.operators.series import carry_last, row_window
 from aircast.schemas import FEATURE_TABLE_COLUMNS
+from aircast.session import materialize
 
 STORE_KEY = ["series_id", "timestamp"]
 
@@ -147,7 +148,7 @@ def replay_batches(stored: DataFrame, readings: DataFrame, batch: Column,
     reach, pending, found = first_reach, queries, []
     while True:
         scope = keys.join(pending.select("series_id").distinct(), "series_id", "left_semi")
-        step = _previous_existing(scope, pending, reach).checkpoint(eager=True)
+        step = materialize(stored.sparkSession, _previous_existing(scope, pending, reach), "replay_step")
         found.append(step.where("resolved").drop("resolved"))
         rest = step.where(~F.col("resolved")).select(*queries.columns)
         if rest.isEmpty():

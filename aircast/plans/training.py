@@ -93,12 +93,13 @@ def fingerprint(*parts) -> str:
     return hashlib.sha256(json.dumps(parts, sort_keys=True, default=str).encode()).hexdigest()[:20]
 
 
-def train_horizon_models(spark: SparkSession, train_rows: DataFrame, key: str,
+def train_horizon_models(spark: SparkSession, train_rows, key: str,
                          settings: ForestSettings = ForestSettings(),
                          features=FEATURE_COLUMNS) -> list[HorizonModel]:
     """Fit (or reload) one forest per horizon on the 'train' rows.
 
-    ``key`` identifies the input data; with the settings it names the model
+    ``train_rows`` is a DataFrame or a callable returning one; a callable is
+    only evaluated when the models must be fitted. ``key`` identifies the input data; with the settings it names the model
     folder, so a second job over the same inputs loads instead of refitting.
     """
     root = f"{checkpoint_root(spark).rstrip('/')}/aircast/models/{fingerprint(key, settings.__dict__, list(features))}"
@@ -116,6 +117,8 @@ def train_horizon_models(spark: SparkSession, train_rows: DataFrame, key: str,
         _LOADED[memo] = out
         return out
     fit_settings, parallel = sized(spark, settings)
+    if callable(train_rows):
+        train_rows = train_rows()
     cached = train_rows.select(*features, *[f"future_aqi_day{h}" for h in HORIZONS]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = cached.count()

@@ -98,3 +98,14 @@ def path_signature(spark: SparkSession, path: str) -> str:
     summary = fs.getContentSummary(hpath)
     status = fs.getFileStatus(hpath)
     return f"{fs.makeQualified(hpath).toString()}:{summary.getLength()}:{status.getModificationTime()}"
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` once as Parquet under the shared folder and return a scan of it.
+
+    Cuts lineage like ``checkpoint`` but computes the input a single time and
+    keeps it columnar, so later steps prune columns and push filters.
+    """
+    path = work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -27,6 +27,17 @@ WEATHER_ARRAYS = (
 )
 
 
+def _parse_once(df: DataFrame, schema) -> DataFrame:
+    """Add ``parsed``: the payload parsed with ``schema``, evaluated once per row.
+
+    The parse sits inside a generator (``explode`` of a one-element array), so
+    filters and field reads above it use the parsed struct instead of the
+    optimizer substituting, and re-running, the parse in each of them.
+    """
+    parsed = F.from_json(F.col("payload"), schema, _CORRUPT)
+    return df.select("*", F.explode(F.array(parsed)).alias("parsed"))
+
+
 def _is_malformed(parsed: Column) -> Column:
     """True when the payload text is not valid JSON.
 
@@ -44,8 +55,7 @@ def pollution_status(df: DataFrame) -> DataFrame:
     ``reason`` is NULL for a usable payload, otherwise the first of
     'missing', 'malformed', 'no_list', 'empty_list' that applies.
     """
-    parsed = F.from_json(F.col("payload"), POLLUTION_PAYLOAD, _CORRUPT)
-    out = df.withColumn("series_id", normalise_key("series_id")).withColumn("parsed", parsed)
+    out = _parse_once(df.withColumn("series_id", normalise_key("series_id")), POLLUTION_PAYLOAD)
     p = F.col("parsed")
     reason = (F.when(F.col("payload").isNull(), F.lit("missing"))
               .when(_is_malformed(p), F.lit("malformed"))
@@ -114,8 +124,7 @@ def weather_status(df: DataFrame) -> DataFrame:
     'malformed', 'no_hourly', 'ragged' (a value array missing or of another
     length than ``time``). ``hours`` is the length of ``hourly.time``.
     """
-    parsed = F.from_json(F.col("payload"), WEATHER_PAYLOAD, _CORRUPT)
-    out = df.withColumn("series_id", normalise_key("series_id")).withColumn("parsed", parsed)
+    out = _parse_once(df.withColumn("series_id", normalise_key("series_id")), WEATHER_PAYLOAD)
     h = F.col("parsed")["hourly"]
     n = F.size(h["time"])
     ragged = F.lit(False)
