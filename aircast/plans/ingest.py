@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aircast.config import POLLUTANTS
 from aircast.functions.aqi import aqi_gapped
-from aircast.functions.calendar import calendar_parts, epoch_to_instant
+from aircast.functions.calendar import calendar_parts, epoch_to_instant, utc_date
 from aircast.operators.readings import latest_per_key
 from aircast.operators.series import carry_last, row_window
 from aircast.schemas import FEATURE_TABLE_COLUMNS
@@ -45,27 +45,57 @@ def _change(aqi: Column, prev: Column) -> Column:
     return F.coalesce(aqi - prev, F.lit(0)).cast("int")
 
 
-def with_change_vs_table(stored: DataFrame, new: DataFrame, chunk_rows: int | None = 100_000) -> DataFrame:
+def with_change_vs_table(stored: DataFrame, new: DataFrame, chunk_rows: int | None = 100_000,
+                         lookback_seconds: int | None = None) -> DataFrame:
     """New rows with ``aqi_change_rate`` against the table after the merge.
 
     The previous row of a new row is the row with the greatest smaller
     timestamp among stored rows not replaced by the batch and the new rows.
     Only stored rows of series present in the batch are read, and only their
     key and AQI.
+
+    With ``lookback_seconds`` only stored rows from that long before the
+    batch's earliest row are read at first (a date-partitioned table prunes
+    the rest). New rows that find no predecessor there take the latest
+    stored row before that bound, looked up in the older rows of just those
+    series; the result is the same as reading everything.
     """
     series = new.select("series_id").distinct()
-    context = (stored.select(*STORE_KEY, "aqi").join(series, "series_id", "left_semi")
-               .join(new.select(*STORE_KEY), STORE_KEY, "left_anti")
+    lo = None
+    if lookback_seconds is not None:
+        first = new.agg(F.min("timestamp")).first()[0]
+        lo = None if first is None else int(first) - int(lookback_seconds)
+    window = stored if lo is None else stored.where(_from_time(stored, lo))
+    recent = window.select(*STORE_KEY, "aqi").join(series, "series_id", "left_semi")
+    context = (recent.join(new.select(*STORE_KEY), STORE_KEY, "left_anti")
                .withColumn("_new", F.lit(False)))
     both = context.unionByName(new.select(*STORE_KEY, "aqi").withColumn("_new", F.lit(True)))
-    prev = row_window(both, "series_id", "timestamp", lambda w: {"_prev": F.lag("aqi", 1).over(w)},
+    prev = row_window(both, "series_id", "timestamp",
+                      lambda w: {"_prev": F.lag("aqi", 1).over(w), "_prev_ts": F.lag("timestamp", 1).over(w)},
                       behind=1, chunk_rows=chunk_rows)
-    prev = prev.where("_new").select(*STORE_KEY, "_prev")
-    return (new.drop("aqi_change_rate").join(prev, STORE_KEY)
+    prev = prev.where("_new").select(*STORE_KEY, "_prev", "_prev_ts")
+    if lo is not None:
+        # Rows with nothing earlier in the window may have an older predecessor.
+        missing = prev.where(F.col("_prev_ts").isNull()).select("series_id").distinct()
+        older = (stored.where(~_from_time(stored, lo)).select(*STORE_KEY, "aqi")
+                 .join(missing, "series_id", "left_semi")
+                 .groupBy("series_id").agg(F.max_by("aqi", "timestamp").alias("_old")))
+        prev = (prev.join(older, "series_id", "left")
+                .withColumn("_prev", F.when(F.col("_prev_ts").isNull(), F.col("_old")).otherwise(F.col("_prev")))
+                .drop("_old"))
+    return (new.drop("aqi_change_rate").join(prev.drop("_prev_ts"), STORE_KEY)
             .withColumn("aqi_change_rate", _change(F.col("aqi"), F.col("_prev")))
             .select(*FEATURE_TABLE_COLUMNS))
 
 
+def _from_time(stored: DataFrame, lo: int) -> Column:
+    """Rows with timestamp >= lo; on a date-partitioned table the date bound prunes partitions."""
+    cond = F.col("timestamp") >= F.lit(lo)
+    if "event_date" in stored.columns:
+        cond = cond & (F.col("event_date") >= utc_date(F.lit(lo)))
+    return cond
+
+
 def merge_batch(stored: DataFrame, new: DataFrame, chunk_rows: int | None = 100_000) -> DataFrame:
     """The whole table after upserting ``new``: unreplaced stored rows plus new rows."""
     new = with_change_vs_table(stored, new, chunk_rows)

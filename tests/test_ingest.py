@@ -102,3 +102,32 @@ def test_backfill_change_rate_between_new_rows(spark, sf0001):
     stored_keys = read_table(spark, sf0001, "aqi_features").select("series_id", "timestamp").distinct().count()
     assert out.count() >= stored_keys
     assert out.where(F.col("aqi_change_rate").isNull()).count() == 0
+
+
+def test_lookback_equals_full_history(spark, sf0001):
+    from aircast.sources import payloads as P
+    stored = read_table(spark, sf0001, "aqi_features")
+    new = IN.feature_rows(IN.latest_per_reading_key(P.current_readings(read_table(spark, sf0001, "pollution_current"))))
+    full = rows(IN.with_change_vs_table(stored, new))
+    for lookback in (0, 3600, 2 * 24 * 3600):
+        assert rows(IN.with_change_vs_table(stored, new, lookback_seconds=lookback)) == full
+
+
+def test_lookback_finds_predecessor_far_back(spark):
+    H = 3600
+    stored = spark.createDataFrame(
+        [(s, t, a, 20.0, 1.0, 2.0, 3.0, 4.0, 5.0, 0, 1, 1, 0, 0,
+          datetime.datetime.fromtimestamp(t, datetime.timezone.utc).replace(tzinfo=None))
+         for s, t, a in [("A", 1 * H, 11), ("A", 2 * H, 12), ("B", 500 * H, 50), ("B", 900 * H, 90)]],
+        AQI_FEATURES)
+    new = IN.feature_rows(spark.createDataFrame(
+        [("A", 1000 * H, 5.0), ("A", 1001 * H, 6.0), ("B", 999 * H, 7.0), ("C", 999 * H, 8.0)],
+        "series_id string, dt long, pm2_5 double").select(
+            "series_id", "dt", "pm2_5", *[F.lit(1.0).alias(p) for p in POLLUTANTS[1:]]))
+    full = rows(IN.with_change_vs_table(stored, new))
+    assert rows(IN.with_change_vs_table(stored, new, lookback_seconds=H)) == full
+    got = {(r.series_id, r.timestamp): r.aqi_change_rate for r in IN.with_change_vs_table(stored, new, lookback_seconds=H).collect()}
+    aqi = {(r.series_id, r.timestamp): r.aqi for r in new.collect()}
+    assert got[("A", 1000 * H)] == aqi[("A", 1000 * H)] - 12
+    assert got[("B", 999 * H)] == aqi[("B", 999 * H)] - 90
+    assert got[("C", 999 * H)] == 0
