@@ -278,7 +278,7 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
         spark.createDataFrame([], POLLUTION_CURRENT)))
     new = IN.feature_rows(R.dedupe_readings(readings))
     new = FE.change_rate(new.drop("aqi_change_rate"))
-    new = new.select(*FEATURE_TABLE_COLUMNS)
+    new = materialize(spark, new.select(*FEATURE_TABLE_COLUMNS), "backfill_batch")
     stored = _features(spark, data_dir)
     merged = stored.join(new.select("series_id", "timestamp"), ["series_id", "timestamp"], "left_anti") \
         .unionByName(new)
@@ -288,7 +288,7 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def _current_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     current = _current(spark, data_dir)
     _quarantine_pollution(spark, None, current)
-    return IN.feature_rows(IN.latest_per_reading_key(P.current_readings(current)))
+    return materialize(spark, IN.feature_rows(IN.latest_per_reading_key(P.current_readings(current))), "ingest_batch")
 
 
 def hourly_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,7 +300,8 @@ def hourly_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_vs_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new current reading against the latest earlier stored row of its series."""
     new = IN.latest_per_reading_key(P.current_readings(_current(spark, data_dir)))
-    return IN.change_vs_stored(_features(spark, data_dir), new.select("series_id", "dt", aqi_gapped_fn("pm2_5").alias("aqi")))
+    new = materialize(spark, new.select("series_id", "dt", aqi_gapped_fn("pm2_5").alias("aqi")), "new_readings")
+    return IN.change_vs_stored(_features(spark, data_dir), new)
 
 
 def hourly_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,7 +168,7 @@ def replay_batches(stored: DataFrame, readings: DataFrame, batch: Column,
     cols = ["series_id", "dt", "arrival_seq", *POLLUTANTS]
     per_batch = latest_per_key(readings.select(*cols).withColumn("batch", batch),
                                ["series_id", "dt", "batch"], ["arrival_seq"])
-    versions = feature_rows(per_batch, keep=("batch",))
+    versions = materialize(readings.sparkSession, feature_rows(per_batch, keep=("batch",)), "replay_versions")
     stored_rows = stored.select(*FEATURE_TABLE_COLUMNS).dropDuplicates(STORE_KEY)
     all_versions = (stored_rows.select(*STORE_KEY, "aqi").withColumn("batch", F.lit(-1).cast("long"))
                     .unionByName(versions.select(*STORE_KEY, "aqi", "batch")))
