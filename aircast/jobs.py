@@ -128,8 +128,13 @@ def off_hour_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.off_hour_readings(deduped_readings(spark, data_dir))
 
 
+def _deduped_for_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated readings written once, for jobs whose windows read them in several branches."""
+    return materialize(spark, deduped_readings(spark, data_dir), "deduped_readings")
+
+
 def hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.hourly_gaps(deduped_readings(spark, data_dir))
+    return R.hourly_gaps(_deduped_for_windows(spark, data_dir))
 
 
 def duplicate_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,12 +144,13 @@ def duplicate_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.late_reading_report(P.parse_current_readings(_current(spark, data_dir)))
+    parsed = materialize(spark, P.parse_current_readings(_current(spark, data_dir)), "current_readings")
+    return R.late_reading_report(parsed)
 
 
 def latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: latest valid AQI, its category, change and 24-reading mean."""
-    return R.latest_status(deduped_readings(spark, data_dir))
+    return R.latest_status(_deduped_for_windows(spark, data_dir))
 
 
 def series_aqi_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,8 +172,13 @@ def aqi_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- weather
 
 def _weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed hourly weather table built from the landed weather payloads."""
-    return W.weather_table(P.weather_hours(read_table(spark, data_dir, "weather_history")))
+    """The keyed hourly weather table built from the landed weather payloads.
+
+    Materialised once per job: windowed consumers read it in several
+    branches, and a written table keeps the payloads from being re-parsed.
+    """
+    return materialize(spark, W.weather_table(P.weather_hours(read_table(spark, data_dir, "weather_history"))),
+                       "weather_table")
 
 
 def weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,7 +287,7 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     _quarantine_pollution(spark, history, None)
     readings = R.all_readings(P.history_readings(history), P.current_readings(
         spark.createDataFrame([], POLLUTION_CURRENT)))
-    new = IN.feature_rows(R.dedupe_readings(readings))
+    new = materialize(spark, IN.feature_rows(R.dedupe_readings(readings)), "backfill_rows")
     new = FE.change_rate(new.drop("aqi_change_rate"))
     new = materialize(spark, new.select(*FEATURE_TABLE_COLUMNS), "backfill_batch")
     stored = _features(spark, data_dir)

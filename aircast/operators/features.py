@@ -25,6 +25,7 @@ from aircast.functions.aqi import aqi_contiguous
 from aircast.functions.calendar import calendar_parts, cyclical, epoch_to_instant, utc_date
 from aircast.operators.series import POS, row_window, with_positions
 from aircast.operators.weather import join_weather, weather_complete
+from aircast.session import materialize
 
 STORE_KEY = ("series_id", "timestamp")
 MAX_LAG = max(LAGS)
@@ -154,15 +155,19 @@ TRAINING_COLUMNS = ("series_id", "timestamp", "event_time", *FEATURE_COLUMNS, *T
 
 
 def training_set(aqi_features: DataFrame, weather: DataFrame, cutoff: int = TRAINING_CUTOFF,
-                 chunk_rows: int | None = 100_000) -> DataFrame:
+                 chunk_rows: int | None = 100_000, materialize_steps: bool = True) -> DataFrame:
     """Labelled training rows: 25 inputs and three day-ahead targets.
 
     Order matters and follows the training job: change rate over the cleaned
     rows, then the weather join and drop, then windows over what remains,
-    then a drop of any row with a NULL or NaN.
+    then a drop of any row with a NULL or NaN. With ``materialize_steps`` the
+    weather-complete rows are written once under the shared folder before
+    the feature windows, which read them in several branches.
     """
     base = change_rate(clean_base(aqi_features, cutoff), chunk_rows)
     rows = joined_weather(base, weather).where(weather_complete()).drop("_matched")
+    if materialize_steps:
+        rows = materialize(rows.sparkSession, rows, "training_rows")
 
     def exprs(w):
         roll = rolling_exprs(w, True)
