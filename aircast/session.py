@@ -86,10 +86,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(r.value for r in spark.read.text(path).collect())
 
 
-__all__ = ["build_session", "checkpoint_root", "work_path", "local_path", "path_exists",
-           "write_text", "read_text"]
-
-
 def path_signature(spark: SparkSession, path: str) -> str:
     """Length and modification time of a file or folder tree, as a change marker."""
     jvm = spark.sparkContext._jvm
