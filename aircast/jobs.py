@@ -153,6 +153,11 @@ def latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.latest_status(_deduped_for_windows(spark, data_dir))
 
 
+def unhealthy_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, runs of consecutive on-the-hour readings above AQI 150 (prolonged exposure)."""
+    return R.unhealthy_streaks(_deduped_for_windows(spark, data_dir))
+
+
 def series_aqi_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.series_aqi_profile(deduped_readings(spark, data_dir))
 
@@ -372,6 +377,11 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.holdout_metrics(spark, score_holdout(spark, data_dir))
 
 
+def holdout_metrics_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout error per site and horizon, to find sites the shared models serve poorly."""
+    return TR.holdout_metrics_by_site(score_holdout(spark, data_dir))
+
+
 def daily_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job: build and split the training set, fit, evaluate and register three models.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aircast.config import POLLUTANTS
 from aircast.functions.aqi import aqi_category, aqi_contiguous, aqi_gapped
 from aircast.functions.calendar import calendar_parts, cyclical, epoch_to_instant, utc_date
-from aircast.operators.series import prior_max, row_window
+from aircast.operators.series import POS, prior_max, row_window, with_positions
 
 READING_KEY = ("series_id", "dt")
 
@@ -245,3 +245,21 @@ def aqi_percentiles_approx(deduped: DataFrame, accuracy: int = 10_000) -> DataFr
         F.percentile_approx("aqi", 0.5, accuracy).cast("int").alias("p50"),
         F.percentile_approx("aqi", 0.95, accuracy).cast("int").alias("p95"),
     )
+
+
+def unhealthy_streaks(deduped: DataFrame, threshold: int = 150) -> DataFrame:
+    """Per series, runs of consecutive on-the-hour readings with AQI above ``threshold``.
+
+    Among the qualifying readings of a series, ``dt / 3600 - position`` is
+    constant exactly within a run of consecutive hours, so runs are groups of
+    that key: positions come from the balanced numbering and the grouping is
+    combined map-side, so a long-polluted hot site is never one task.
+    """
+    hot = (valid_aqi_readings(deduped).where((F.pmod("dt", F.lit(3600)) == 0) & (F.col("aqi") > threshold))
+           .select("series_id", "dt", "aqi"))
+    pos = with_positions(hot, "series_id", "dt")
+    runs = pos.withColumn("_run", F.floor(F.col("dt") / 3600).cast("long") - F.col(POS))
+    return (runs.groupBy("series_id", "_run")
+            .agg(F.min("dt").alias("streak_start"), F.max("dt").alias("streak_end"),
+                 F.count(F.lit(1)).alias("hours"), F.max("aqi").alias("peak_aqi"))
+            .drop("_run"))

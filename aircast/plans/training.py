@@ -240,3 +240,13 @@ def load_models(spark: SparkSession, selected: DataFrame, root: str = "") -> lis
         path = r["artifact_path"] if not root else f"{root.rstrip('/')}/{r['artifact_path']}"
         out.append(HorizonModel(r["horizon"], PipelineModel.load(path), list(r["feature_columns"]), path, 0))
     return sorted(out, key=lambda m: m.horizon)
+
+
+def holdout_metrics_by_site(scored: DataFrame) -> DataFrame:
+    """RMSE, MAE and test rows per site and horizon, from scored holdout rows."""
+    err = F.col("actual") - F.col("predicted")
+    return scored.groupBy("series_id", "horizon").agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(err)).alias("mae"),
+    )

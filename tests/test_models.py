@@ -59,3 +59,13 @@ def test_select_models_latest_unless_pinned(spark):
     assert latest == {1: (2, ["b", "a"]), 2: (1, ["a"])}
     pinned = {r.horizon: r.version for r in TR.select_models(reg, {1: 1, 2: 7}).collect()}
     assert pinned == {1: 1}
+
+
+def test_holdout_by_site_adds_up(spark):
+    scored = spark.createDataFrame([("A", 1, 1.0, 2.0), ("A", 1, 3.0, 3.0), ("B", 1, 5.0, 1.0), ("B", 2, 2.0, 2.0)],
+                                   "series_id string, horizon int, actual double, predicted double")
+    by_site = {(r.series_id, r.horizon): r for r in TR.holdout_metrics_by_site(scored).collect()}
+    assert by_site[("A", 1)].test_rows == 2 and by_site[("A", 1)].mae == pytest.approx(0.5)
+    assert by_site[("B", 1)].rmse == pytest.approx(4.0)
+    total = {r.horizon: r.test_rows for r in TR.holdout_metrics(spark, scored).collect()}
+    assert sum(r.test_rows for k, r in by_site.items() if k[1] == 1) == total[1]

@@ -99,3 +99,15 @@ def test_window_plan_has_no_single_partition_or_cartesian(spark):
     assert "BatchEvalPython" not in plan
     w = Window.partitionBy("series_id").orderBy("timestamp")
     assert w is not None
+
+
+def test_unhealthy_streaks_islands(spark):
+    from aircast.operators.readings import unhealthy_streaks
+    H = 3600
+    # pm2_5 of 100 is AQI 174 (unhealthy), 10 is AQI 41; one reading is off the hour
+    pms = {0: 100.0, 1: 100.0, 2: 10.0, 3: 100.0, 4: 100.0, 5: 100.0, 7: 100.0}
+    rows = [("S", h * H, pm) for h, pm in pms.items()] + [("S", 8 * H + 60, 100.0)]
+    df = spark.createDataFrame(rows, "series_id string, dt long, pm2_5 double")
+    got = sorted((r.streak_start // H, r.streak_end // H, r.hours, r.peak_aqi)
+                 for r in unhealthy_streaks(df).collect())
+    assert got == [(0, 1, 2, 174), (3, 5, 3, 174), (7, 7, 1, 174)]
