@@ -36,11 +36,12 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
 
     The winner's pollutants are taken whole (NULLs included). ``copies``
     counts the distinct readings of the key; verbatim re-landed copies of one
-    landed row count once. A single exchange on (series_id, dt) serves both
-    the copy removal and the reduction.
+    landed row count once. Copy removal is an aggregate combined map-side,
+    so even a very large group of copies collapses inside each task before
+    any shuffle; the reduction then shuffles only distinct readings.
     """
     order = F.struct("arrival_seq", "feed_rank", "pos")
-    distinct = (readings.repartition(*READING_KEY)
+    distinct = (readings
                 .groupBy(*READING_KEY, "arrival_seq", "feed_rank", "pos")
                 .agg(*[F.first(p).alias(p) for p in POLLUTANTS]))
     reduced = distinct.groupBy(*READING_KEY).agg(
@@ -152,12 +153,12 @@ def duplicate_reading_report(readings: DataFrame) -> DataFrame:
 
     ``readings`` is ``all_readings`` output; verbatim re-landed copies of one
     landed row count once. Two readings of one time conflict when any
-    pollutant differs, NULL equal to NULL. Copy removal and the per-time
-    summary share one exchange on (series_id, dt); the per-series totals are
-    combined map-side, so a hot series is never gathered in one task.
+    pollutant differs, NULL equal to NULL. Copy removal combines map-side,
+    and so do the per-series totals, so neither a large group of copies nor
+    a hot series is ever gathered in one task.
     """
     values = F.struct(*POLLUTANTS)
-    distinct = (readings.repartition(*READING_KEY)
+    distinct = (readings
                 .groupBy(*READING_KEY, "arrival_seq", "feed_rank", "pos")
                 .agg(F.first(values).alias("v")))
     per_time = distinct.groupBy(*READING_KEY).agg(

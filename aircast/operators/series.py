@@ -5,7 +5,7 @@ if one site holds a large share of all rows, that task holds it too. These
 operators never do that:
 
 * ``with_positions`` numbers rows per series (0-based) from per-(series,
-  time-block) counts and a prefix sum over the small counts table, so each
+  day) counts and a prefix sum over the small counts table, so each
   task sorts only one block.
 * ``row_window`` cuts each series into chunks of ``chunk_rows`` positions and
   copies the last ``behind`` rows of a chunk into the next one (and the first
@@ -26,8 +26,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 POS = "_pos"
-# Time span of one numbering block, in units of the order column.
-DEFAULT_BLOCK = 7 * 24 * 3600
+# Time span of one numbering block, in units of the order column: one day of
+# epoch seconds. Each (series, block) is one sort task when rows are numbered,
+# so the block bounds the largest task; the per-block table stays far smaller
+# than the rows for hourly data.
+DEFAULT_BLOCK = 24 * 3600
 # Positions per window chunk; a series shorter than this is one chunk.
 DEFAULT_CHUNK_ROWS = 100_000
 

@@ -120,7 +120,7 @@ def change_vs_stored(stored: DataFrame, new: DataFrame) -> DataFrame:
     nw = new.select("series_id", F.col("dt").alias("t"), "aqi", F.lit(None).alias("_stored"),
                     (F.col("dt") * 2).alias("_order"))
     both = st.unionByName(nw.withColumn("_stored", F.col("_stored").cast(st.schema["_stored"].dataType)))
-    prev = carry_last(both, "series_id", "_order", {"_prev": "_stored"}, block=2 * 7 * 24 * 3600)
+    prev = carry_last(both, "series_id", "_order", {"_prev": "_stored"}, block=2 * 24 * 3600)
     out = prev.where(F.col("_stored").isNull())
     return out.select("series_id", F.col("t").alias("dt"), "aqi",
                       F.col("_prev.t").alias("prev_timestamp"), F.col("_prev.aqi").alias("prev_aqi"),
