@@ -234,11 +234,20 @@ def select_models(registry: DataFrame, pins: dict[int, int] | None = None) -> Da
 
 
 def load_models(spark: SparkSession, selected: DataFrame, root: str = "") -> list[HorizonModel]:
-    """Load each selected horizon's pipeline with its own feature order."""
+    """Load each selected horizon's pipeline with its own feature order.
+
+    The order is read from the pipeline's assembler, which is what scoring
+    uses; a registry entry that lists a different order is an error, since
+    its metrics would not describe the stored artifact.
+    """
     out = []
     for r in selected.collect():
         path = r["artifact_path"] if not root else f"{root.rstrip('/')}/{r['artifact_path']}"
-        out.append(HorizonModel(r["horizon"], PipelineModel.load(path), list(r["feature_columns"]), path, 0))
+        model = PipelineModel.load(path)
+        order = list(model.stages[0].getInputCols())
+        if list(r["feature_columns"]) != order:
+            raise ValueError(f"registry feature order of horizon {r['horizon']} does not match {path}")
+        out.append(HorizonModel(r["horizon"], model, order, path, 0))
     return sorted(out, key=lambda m: m.horizon)
 
 

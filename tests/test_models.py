@@ -69,3 +69,34 @@ def test_holdout_by_site_adds_up(spark):
     assert by_site[("B", 1)].rmse == pytest.approx(4.0)
     total = {r.horizon: r.test_rows for r in TR.holdout_metrics(spark, scored).collect()}
     assert sum(r.test_rows for k, r in by_site.items() if k[1] == 1) == total[1]
+
+
+def test_report_serves_registry_selected_models(spark, sf0001):
+    from aircast import jobs
+    from aircast.schemas import MODEL_REGISTRY
+
+    trained = jobs._models(spark, sf0001)
+    root = work_path(spark, "test_registry_root")
+    entries = []
+    for m in trained:
+        rel = f"models/aqi_model_day{m.horizon}/v9/model"
+        m.model.write().overwrite().save(f"{root}/{rel}")
+        entries.append((100 + m.horizon, f"aqi_model_day{m.horizon}", 9, m.horizon, None, rel,
+                        m.feature_columns, None, 1, "made up for the test"))
+        entries.append((200 + m.horizon, f"aqi_model_day{m.horizon}", 10, m.horizon, None, None,
+                        m.feature_columns, None, 1, "failed upload, made up for the test"))
+    registry = spark.createDataFrame(entries, MODEL_REGISTRY)
+    loaded = TR.load_models(spark, TR.select_models(registry), root)
+    assert [m.horizon for m in loaded] == [1, 2, 3]
+    assert all("/v9/" in m.path for m in loaded)
+    live = jobs.live_features(spark, sf0001)
+    a = rows_sorted(SV.forecast_latest(live, loaded))
+    b = rows_sorted(SV.forecast_latest(live, trained))
+    assert a == b
+    bad = registry.withColumn("feature_columns", F.reverse("feature_columns"))
+    with pytest.raises(ValueError):
+        TR.load_models(spark, TR.select_models(bad), root)
+
+
+def rows_sorted(df):
+    return sorted(tuple(r) for r in df.collect())
