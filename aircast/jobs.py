@@ -255,8 +255,16 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.select("series_id", "timestamp", "split")
 
 
-def repair_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AU.repair_change_rates(_features(spark, data_dir))
+def repair_change_rates(spark: SparkSession, data_dir: str, rewrite: bool = False) -> DataFrame:
+    """Stored rows whose change rate no longer matches their stored neighbours.
+
+    With ``rewrite`` the feature table is also written again, under the shared
+    folder, with every change rate recomputed and all other columns unchanged.
+    """
+    features = _features(spark, data_dir)
+    if rewrite:
+        _new_table(spark, AU.repaired_table(features), "features_repaired")
+    return AU.repair_change_rates(features)
 
 
 def restate_store_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
