@@ -39,3 +39,13 @@ def test_backfill_range_counts(spark):
     assert a[0].range_end == a[1].range_start
     assert a[-1].range_end == int(end.replace(tzinfo=datetime.timezone.utc).timestamp())
     assert a[-1].range_end - a[-1].range_start < 604800
+
+
+@pytest.mark.parametrize("name", ["quarantine_pollution_payloads", "quarantine_weather_payloads", "weather_ingest"])
+def test_publishing_jobs_return_their_written_table(spark, sf0001, name):
+    from aircast.session import checkpoint_root
+    df = getattr(jobs, name)(spark, sf0001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    root = checkpoint_root(spark).replace("file:", "")
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert len(scans) == 1 and root in scans[0] and "payload:string" not in scans[0]
