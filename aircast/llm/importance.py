@@ -27,31 +27,35 @@ REPEATED, CHANGED = 1 << HASH_BITS, (1 << HASH_BITS) + 1
 BUCKETS = CHANGED + 1
 MAX_TARGETS = 20_000
 #: A document whose weight is above minus this many nats isn't clearly raw rather than target.
-DOUBT = 8.0
+DOUBT = 10.0
+#: Occurrences added to a bucket's count in the target text and to the count expected from the raw
+#: text. Rare n-grams then say little, also where few documents are labelled.
+PRIOR = 10.0
+#: Longer texts count like this many n-grams in the models, so that a few of them don't set the
+#: corpus's mix of languages, and like TEXT_NGRAMS in their own weight, so that length alone
+#: makes no document sure.
+MODEL_NGRAMS, TEXT_NGRAMS = 1000, 200
 _BINS, _FEW = 1000, 1000
 
 
-def _repeats(text: str) -> tuple[int, int]:
+def _repeats(text: str) -> np.ndarray:
     """Words that repeat the word before them, and words that don't."""
     words = text.split()
     same = sum(map(eq, words, words[1:]))
-    return same, max(len(words) - 1, 0) - same
+    return np.array([same, max(len(words) - 1, 0) - same])
 
 
 def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros((2, BUCKETS), dtype=np.int64)
+    """Weighted occurrences of each bucket in all texts of a task and in its target texts."""
+    total = np.zeros((2, BUCKETS))
     for batch in batches:
         for text, target in zip(batch.column(0), batch.column(1).to_pylist()):
             text = text.as_py() or ""
-            same, other = _repeats(text)
-            for row in range(1 + (target == 1)):
-                total[row, REPEATED] += same
-                total[row, CHANGED] += other
+            share = min(1.0, MODEL_NGRAMS / max(len(text), 1))
+            rows = total[:1 + (target == 1)]
             for buckets in hashed_ngrams(text, NGRAM, HASH_BITS, lower=False):
-                found = np.bincount(buckets, minlength=1 << HASH_BITS)
-                total[0, :1 << HASH_BITS] += found
-                if target == 1:
-                    total[1, :1 << HASH_BITS] += found
+                rows[:, :1 << HASH_BITS] += np.bincount(buckets, minlength=1 << HASH_BITS) * share
+            rows[:, REPEATED:] += _repeats(text) * share
     used = np.flatnonzero(total[0])
     yield pa.record_batch([pa.array(used, pa.int64()), pa.array(total[0, used]), pa.array(total[1, used])],
                           names=["bucket", "raw", "target"])
@@ -67,7 +71,7 @@ def fit_log_ratios(docs: DataFrame, labels: DataFrame, label: str = "quality", m
     good = labelled_sample(labels.where(F.col(label) > 0), label, max_targets, id_col)
     texts = docs.select(F.col(id_col).alias("sample_id"), F.col(text_col).alias("text")).join(
         F.broadcast(good), "sample_id", "left").select("text", F.col("sample_label").isNotNull().cast("int").alias("target"))
-    sums = texts.mapInArrow(_bucket_counts, "bucket long, raw long, target long").groupBy("bucket").agg(
+    sums = texts.mapInArrow(_bucket_counts, "bucket long, raw double, target double").groupBy("bucket").agg(
         F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
     counts = np.zeros((2, BUCKETS))
     counts[:, sums["bucket"].to_numpy()] = sums["raw"].to_numpy(), sums["target"].to_numpy()
@@ -75,24 +79,29 @@ def fit_log_ratios(docs: DataFrame, labels: DataFrame, label: str = "quality", m
         return np.zeros(BUCKETS)
     ratios = np.empty(BUCKETS)
     for part in (slice(0, REPEATED), slice(REPEATED, BUCKETS)):
-        raw, target = counts[0, part] + 1, counts[1, part] + 1
-        ratios[part] = np.log(target / target.sum()) - np.log(raw / raw.sum())
+        raw, target = counts[0, part], counts[1, part]
+        expected = raw * (target.sum() / max(raw.sum(), 1))
+        ratios[part] = np.log((target + PRIOR) / (expected + PRIOR))
     return ratios
 
 
 def log_weight(ratios: np.ndarray) -> Callable[[Column], Column]:
-    """A column function that gives each text its log importance weight; null and empty texts get 0."""
+    """A column function that gives each text its log importance weight.
+
+    Texts of more than ``TEXT_NGRAMS`` n-grams get the weight of that many average ones. Null and
+    empty texts get 0.
+    """
+    table = ratios[:1 << HASH_BITS].astype(np.float32)
+
+    def one(text: str | None) -> float:
+        if not text:
+            return 0.0
+        total = sum(float(table[h].sum(dtype=np.float64)) for h in hashed_ngrams(text, NGRAM, HASH_BITS, lower=False))
+        return (total + float(_repeats(text) @ ratios[REPEATED:])) * min(1.0, TEXT_NGRAMS / len(text))
 
     @F.pandas_udf("double")
     def weight(texts: pd.Series) -> pd.Series:
-        table = ratios[:1 << HASH_BITS].astype(np.float32)
-        sums = []
-        for text in texts:
-            text = text or ""
-            same, other = _repeats(text)
-            sums.append(float(sum(table[h].sum(dtype=np.float64) for h in hashed_ngrams(text, NGRAM, HASH_BITS, lower=False)))
-                        + same * ratios[REPEATED] + other * ratios[CHANGED] if text else 0.0)
-        return pd.Series(sums, dtype="float64")
+        return pd.Series([one(text) for text in texts], dtype="float64")
 
     return weight
 
