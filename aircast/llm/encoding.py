@@ -17,8 +17,9 @@ import numpy as np
 
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 _CLOSING = ".,;:!?\"')]}|*%$#&"
-CACHE_SEGMENTS = 1_000_000
-BATCH_CHARS = 4_000_000
+CACHE_SEGMENTS = 600_000
+BATCH_CHARS = 2_000_000
+_JOINED = 5_000
 
 
 def default_tokenizer() -> str:
@@ -141,11 +142,12 @@ class LibraryEncoding:
         """
         joined = [t for t in texts if t.startswith(" ") and t.count(" ") == 1 and not any(a in t for a in self._added)]
         known: dict[str, bytes] = {}
-        if len(joined) > 1:
-            ids = np.array(self._ids("".join(joined)), dtype="<u4")
+        for first in range(0, len(joined), _JOINED):
+            part = joined[first:first + _JOINED]
+            ids = np.array(self._ids("".join(part)), dtype="<u4")
             starts = (np.flatnonzero(self._spaced[ids]) * 4).tolist()
             raw = ids.tobytes()
-            known = dict(zip(joined, (raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)]))))
+            known.update(zip(part, (raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)]))))
         return (known[t] if t in known else np.array(self._ids(t), dtype="<u4").tobytes() for t in texts)
 
     def _ids(self, text: str) -> list[int]:
