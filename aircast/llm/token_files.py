@@ -1,6 +1,6 @@
 """Token ids in Arrow files of equal-length sequences, and reading documents back.
 
-A file holds record batches of two fixed-size-list columns: ``ids``, and ``mask``, which is 0
+A file holds record batches of two fixed-size-list columns: ``ids``, and ``mask``, whose bit is 0
 where the last sequence is filled up. Equal lengths put every token at a computable place, so
 a reader maps the file into memory and takes any sequence without copying or parsing. Beside
 each file lies a small one that says where its documents start.
@@ -44,7 +44,7 @@ class _Writer:
         self.index = {"id": [], "start": [], "tokens": []}
         self.id_type, self.total, self.held = id_type, 0, []
         self.kept = 0
-        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(width), sequence)), ("mask", pa.list_(pa.uint8(), sequence))])
+        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(width), sequence)), ("mask", pa.list_(pa.bool_(), sequence))])
         self.sink = store.open_output_stream(path)
         self.writer = ipc.new_file(self.sink, self.schema)
 
@@ -64,7 +64,7 @@ class _Writer:
     def _write(self, ids: np.ndarray) -> None:
         filled = np.zeros(-(-len(ids) // self.sequence) * self.sequence, dtype=self.width)
         filled[:len(ids)] = ids
-        mask = (np.arange(len(filled)) < len(ids)).astype(np.uint8)
+        mask = np.arange(len(filled)) < len(ids)
         self.writer.write_batch(pa.record_batch(
             [pa.FixedSizeListArray.from_arrays(pa.array(x), self.sequence) for x in (filled, mask)], schema=self.schema))
 
