@@ -8,9 +8,11 @@ rows, and the mean over tasks, weighted by words seen, is the next network.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
 from math import ceil, log
 
 import numpy as np
@@ -24,7 +26,10 @@ VOCABULARY, UNKNOWN, END = CLASSES * MEMBERS, 0, 1
 SIDE, WIDTH = 2, 24
 #: Share of the words hidden for training in each round.
 MASKED, ROUNDS, STEP_SIZE, STEP_WORDS = 0.1, 2, 0.1, 2048
-_BLOCK = 50_000
+#: Words scored at a time, few enough for a processor's cache.
+_BLOCK = 8192
+#: Different words that a task counts before it passes its counts on.
+_COUNTED = 200_000
 
 
 @dataclass
@@ -54,11 +59,10 @@ class WindowNetwork:
     def log_probabilities(self, around: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Natural log of the probability of each word, given its neighbours."""
         order = np.argsort(words, kind="stable")
-        state, chosen = self.hidden(around[order]), words[order]
-        found = _log_softmax(state @ self.classes)[np.arange(len(chosen)), chosen // MEMBERS]
+        state, chosen = np.ascontiguousarray(self.hidden(around[order]).T), words[order]
+        found = _log_share(self.classes.T @ state, chosen // MEMBERS)
         for group, rows in _class_runs(chosen):
-            inside = _log_softmax(state[rows] @ self.members[group])
-            found[rows] += inside[np.arange(len(inside)), chosen[rows] % MEMBERS]
+            found[rows] += _log_share(self.members[group].T @ state[:, rows], chosen[rows] % MEMBERS)
         result = np.empty_like(found)
         result[order] = found
         return result
@@ -79,7 +83,10 @@ class WindowNetwork:
             self.members[group] -= rate * (state[rows].T @ error) / np.sqrt(len(words))
         back = (back * (1 - state * state))[:, :WIDTH] * (rate / np.sqrt(len(words)))
         for place in range(2 * SIDE):
-            np.subtract.at(self.words[place], around[:, place], back)
+            by_word = np.argsort(around[:, place], kind="stable")
+            near = around[by_word, place]
+            first = np.flatnonzero(np.diff(near, prepend=-1))
+            self.words[place][near[first]] -= np.add.reduceat(back[by_word], first)
 
 
 def _log_softmax(odds: np.ndarray) -> np.ndarray:
@@ -87,23 +94,48 @@ def _log_softmax(odds: np.ndarray) -> np.ndarray:
     return odds - np.log(np.exp(odds).sum(axis=1, keepdims=True))
 
 
+def _log_share(odds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log-softmax of each column's chosen row."""
+    odds -= odds.max(axis=0)
+    picked = odds[chosen, np.arange(len(chosen))]
+    return picked - np.log(np.exp(odds, out=odds).sum(axis=0))
+
+
 def _class_runs(words: np.ndarray) -> Iterator[tuple[int, slice]]:
     """Classes of sorted words and the rows of each."""
     bounds = np.searchsorted(words, np.arange(CLASSES + 1) * MEMBERS)
     return ((k, slice(a, b)) for k, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())) if b > a)
 
 
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counted: Counter[str] = Counter()
+
+    def passed_on() -> pa.RecordBatch:
+        batch = pa.record_batch([pa.array(list(counted), pa.string()), pa.array(list(counted.values()), pa.int64())],
+                                names=["word", "n"])
+        counted.clear()
+        return batch
+
+    for batch in batches:
+        for text in batch.column(0):
+            counted.update((text.as_py() or "").lower().split())
+            if len(counted) >= _COUNTED:
+                yield passed_on()
+    if counted:
+        yield passed_on()
+
+
 def vocabulary(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
     """Numbers of the most frequent words of all documents, in lower case."""
-    words = docs.select(F.explode(F.split(F.lower(text_col), r"\s+")).alias("word")).where("word != ''")
-    most = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(VOCABULARY - 2).collect()
+    words = docs.select(text_col).mapInArrow(_counts, "word string, n long")
+    most = words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(VOCABULARY - 2).collect()
     return {row["word"]: k for k, row in enumerate(most, start=2)}
 
 
 def _numbers(text: str | None, known: dict[str, int]) -> np.ndarray:
     """Word numbers of a text with the end mark on both sides, wide enough for every window."""
     words = (text or "").lower().split()
-    inner = np.fromiter((known.get(w, UNKNOWN) for w in words), dtype=np.int32, count=len(words))
+    inner = np.fromiter(map(known.get, words, repeat(UNKNOWN)), dtype=np.int32, count=len(words))
     return np.concatenate([np.full(SIDE, END, np.int32), inner, np.full(SIDE, END, np.int32)])
 
 
@@ -163,7 +195,7 @@ def _scored(batches: Iterator[pa.RecordBatch], known: dict[str, int], network: W
 
         def flush() -> None:
             around, words = (np.concatenate(parts) for parts in zip(*held))
-            np.add.at(sums, np.concatenate(owners), network.log_probabilities(around, words))
+            sums[:] += np.bincount(np.concatenate(owners), network.log_probabilities(around, words), len(sums))
             held.clear()
             owners.clear()
 
