@@ -328,22 +328,38 @@ def change_vs_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return IN.change_vs_stored(_features(spark, data_dir), new)
 
 
+def _replay(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The change log of the replayed hourly runs, written by landing day, and the final table."""
+    current = P.current_readings(_current(spark, data_dir))
+    log, _ = IN.replay_batches(_features(spark, data_dir), current, IN.landing_hour("arrival_seq"))
+    path = work_path(spark, "features_replay_log")
+    (log.withColumn("landing_day", F.floor(F.col("batch") / 24).cast("long"))
+     .repartitionByRange("landing_day", "series_id", "timestamp")
+     .write.partitionBy("landing_day").parquet(path))
+    log = spark.read.parquet(path)
+    return log, IN.final_table(_features(spark, data_dir).dropDuplicates(IN.STORE_KEY), log)
+
+
 def hourly_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the hourly run once per landing hour, each merging into the previous table.
 
-    Every batch's writes land in a change log partitioned by landing day, so
-    the table after any batch is the log up to it; rerunning from a batch
-    onward rewrites only that day's and later partitions and gives the same
-    final table.
+    Every batch's writes land in a change log, so the table after any batch is
+    the log up to it (``replay_table_as_of``). Replaying later batches on that
+    table gives the same final table.
     """
-    current = P.current_readings(_current(spark, data_dir))
-    log, table = IN.replay_batches(_features(spark, data_dir), current, IN.landing_hour("arrival_seq"))
-    log_path = work_path(spark, "features_replay_log")
-    (log.withColumn("landing_day", F.floor(F.col("batch") / 24).cast("long"))
-     .repartition("landing_day")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("landing_day")
-     .parquet(log_path))
-    return _new_table(spark, table, "features_replay")
+    return _new_table(spark, _replay(spark, data_dir)[1], "features_replay")
+
+
+def replay_table_as_of(spark: SparkSession, data_dir: str, batch: int | None = None) -> DataFrame:
+    """The feature table right after one replayed landing hour, to audit it or resume from there.
+
+    ``batch`` counts hours since 1970; the default is the middle one of the hours in which polls landed.
+    """
+    log, _ = _replay(spark, data_dir)
+    if batch is None:
+        hours = _current(spark, data_dir).select(IN.landing_hour("arrival_seq").alias("hour")).distinct()
+        batch = hours.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hour)")).first()[0]
+    return IN.table_as_of(_features(spark, data_dir), log, batch)
 
 
 # ---------------------------------------------------------------- training
@@ -508,12 +524,14 @@ def run_feature_stream(spark: SparkSession, source: str, initial: DataFrame, max
                        root: str | None = None) -> tuple[FeatureTable, str]:
     """Start a feature table from ``initial`` and stream landed polls from ``source`` into it.
 
+    A table that ``root`` already holds is continued, since its checkpoint is too.
     Returns the table and the folder holding its checkpoint, so the stream
     can be restarted later with ``resume_feature_stream``.
     """
     root = root or work_path(spark, "feature_stream")
     table = FeatureTable(spark, f"{root}/table")
-    table.create(initial)
+    if not table.exists():
+        table.create(initial)
     resume_feature_stream(spark, source, root, max_files_per_trigger)
     return table, root
 

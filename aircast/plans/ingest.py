@@ -9,7 +9,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aircast.config import POLLUTANTS
@@ -46,7 +48,7 @@ def _change(aqi: Column, prev: Column) -> Column:
 
 
 def with_change_vs_table(stored: DataFrame, new: DataFrame, chunk_rows: int | None = 100_000,
-                         lookback_seconds: int | None = None) -> DataFrame:
+                         lookback_seconds: int | None = None, keep=()) -> DataFrame:
     """New rows with ``aqi_change_rate`` against the table after the merge.
 
     The previous row of a new row is the row with the greatest smaller
@@ -85,7 +87,7 @@ def with_change_vs_table(stored: DataFrame, new: DataFrame, chunk_rows: int | No
                 .drop("_old"))
     return (new.drop("aqi_change_rate").join(prev.drop("_prev_ts"), STORE_KEY)
             .withColumn("aqi_change_rate", _change(F.col("aqi"), F.col("_prev")))
-            .select(*FEATURE_TABLE_COLUMNS))
+            .select(*FEATURE_TABLE_COLUMNS, *keep))
 
 
 def _from_time(stored: DataFrame, lo: int) -> Column:
@@ -133,26 +135,72 @@ def landing_hour(arrival_seq) -> Column:
     return F.floor(F.floor(c / 1_000_000) / 3600).cast("long")
 
 
-def _previous_existing(keys: DataFrame, queries: DataFrame, reach: int) -> DataFrame:
-    """For each query (series_id, timestamp, batch): the nearest earlier key existing by that batch.
+# Widths of the search levels below: a day of seconds, 32 days, 32 times 32 days, everything.
+_LEVELS = (24 * 3600, 32, 32, None)
+
+
+def _group(at: Column, width: int | None) -> Column:
+    return F.lit(0).cast("long") if width is None else F.floor(at / F.lit(width)).cast("long")
+
+
+def _latest_member(queries: DataFrame, level: DataFrame, group: Column, before: Column, out: str) -> DataFrame:
+    """Add ``out``: the latest member of a group that lies before a bound and existed by the query's batch."""
+    held = level.select("series_id", F.col("group").alias("_group"), "members")
+    fits = F.filter("members", lambda m: (m["first"] <= F.col("batch")) & (m["at"] < before))
+    return (queries.withColumn("_group", group).join(held, ["series_id", "_group"], "left")
+            .withColumn(out, F.array_max(fits)["at"]).drop("_group", "members"))
 
-    ``keys`` holds every key with ``first_batch`` (when it first existed).
-    Candidates are the ``reach`` keys just before the query's key; the result
-    has ``prev_ts`` (NULL when there is none) and ``resolved`` (false when all
-    candidates appeared later and older keys were not examined).
+
+def previous_existing(keys: DataFrame, queries: DataFrame) -> DataFrame:
+    """For each query (series_id, timestamp, batch): ``prev_ts``, the nearest earlier key existing by that batch.
+
+    ``keys`` holds every key with ``first_batch`` (when it first existed);
+    ``prev_ts`` is NULL when there is none. Keys are summed up per day, per 32
+    days and so on, each with the earliest batch inside. A query looks in its
+    own day first, and only if nothing there existed yet goes up to the latest
+    earlier day or group that did and down again to its latest key. No list
+    is longer than a day's keys, however late a backlog lands.
     """
-    def exprs(w):
-        return {"_cands": F.collect_list(F.struct("timestamp", "first_batch")).over(w.rowsBetween(-reach, -1))}
-    cands = row_window(keys, "series_id", "timestamp", exprs, behind=reach)
-    q = queries.join(cands.select(*STORE_KEY, "_cands", "_pos"), STORE_KEY)
-    ok = F.filter("_cands", lambda x: x["first_batch"] <= F.col("batch"))
-    return q.select(*queries.columns,
-                    F.when(F.size(ok) > 0, F.element_at(ok, -1)["timestamp"]).alias("prev_ts"),
-                    ((F.size(ok) > 0) | (F.col("_pos") < reach)).alias("resolved"))
-
-
-def replay_batches(stored: DataFrame, readings: DataFrame, batch: Column,
-                   first_reach: int = 8) -> tuple[DataFrame, DataFrame]:
+    spark, columns = keys.sparkSession, queries.columns
+    levels, members = [], keys.select("series_id", F.col("timestamp").alias("at"), F.col("first_batch").alias("first"))
+    for width in _LEVELS:
+        level = (members.groupBy("series_id", _group(F.col("at"), width).alias("group"))
+                 .agg(F.collect_list(F.struct("at", "first")).alias("members"), F.min("first").alias("first")))
+        levels.append(materialize(spark, level, "replay_level"))
+        members = levels[-1].select("series_id", F.col("group").alias("at"), "first")
+
+    found, rest = [], queries.withColumn("_at", F.col("timestamp"))
+    for depth, width in enumerate(_LEVELS):
+        rest = rest.withColumn("_up", _group(F.col("_at"), width))
+        step = materialize(spark, _latest_member(rest, levels[depth], F.col("_up"), F.col("_at"), "_hit"), "replay_step")
+        hits = step.where(F.col("_hit").isNotNull())
+        for lower in reversed(levels[:depth]):
+            hits = _latest_member(hits.withColumnRenamed("_hit", "_in"), lower, F.col("_in"),
+                                  F.col("timestamp"), "_hit").drop("_in")
+        found.append(hits.select(*columns, F.col("_hit").alias("prev_ts")))
+        rest = step.where(F.col("_hit").isNull()).select(*columns, F.col("_up").alias("_at"))
+        if rest.isEmpty():
+            break
+    found.append(rest.select(*columns, F.lit(None).cast("long").alias("prev_ts")))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _value_as_of(versions: DataFrame, prev: DataFrame) -> DataFrame:
+    """``prev`` with ``prev_aqi``: the AQI that the row at ``prev_ts`` had once the batch was written.
+
+    Versions and questions of a key are put in batch order and the last version is carried on.
+    """
+    told = versions.select("series_id", F.col("timestamp").alias("prev_ts"), "batch", F.struct("aqi").alias("_told"),
+                           F.lit(None).cast("long").alias("timestamp"))
+    asked = prev.where(F.col("prev_ts").isNotNull()).withColumn("_told", F.lit(None).cast(told.schema["_told"].dataType))
+    order = Window.partitionBy("series_id", "prev_ts").orderBy("batch", F.col("timestamp").isNotNull())
+    return (told.unionByName(asked)
+            .withColumn("_last", F.last("_told", ignorenulls=True).over(order))
+            .where(F.col("timestamp").isNotNull())
+            .select(*STORE_KEY, "batch", F.col("_last.aqi").alias("prev_aqi")))
+
+
+def replay_batches(stored: DataFrame, readings: DataFrame, batch: Column) -> tuple[DataFrame, DataFrame]:
     """Apply batches of readings in order, as successive upserts, in one pass.
 
     Each batch keeps one reading per (series_id, dt) (greatest arrival_seq)
@@ -163,7 +211,9 @@ def replay_batches(stored: DataFrame, readings: DataFrame, batch: Column,
 
     Returns (log, table): ``log`` holds every row each batch wrote, with its
     ``batch`` and change rate; ``table`` is the final feature table. The log
-    up to batch b is the table after batch b, so no per-batch job is needed.
+    up to batch b gives the table after batch b (``table_as_of``), so no
+    per-batch job is needed, and replaying only the later batches on that
+    table ends in the same final table.
     """
     cols = ["series_id", "dt", "arrival_seq", *POLLUTANTS]
     per_batch = latest_per_key(readings.select(*cols).withColumn("batch", batch),
@@ -174,25 +224,8 @@ def replay_batches(stored: DataFrame, readings: DataFrame, batch: Column,
                     .unionByName(versions.select(*STORE_KEY, "aqi", "batch")))
     keys = all_versions.groupBy(*STORE_KEY).agg(F.min("batch").alias("first_batch"))
 
-    queries = versions.select(*STORE_KEY, "batch")
-    reach, pending, found = first_reach, queries, []
-    while True:
-        scope = keys.join(pending.select("series_id").distinct(), "series_id", "left_semi")
-        step = materialize(stored.sparkSession, _previous_existing(scope, pending, reach), "replay_step")
-        found.append(step.where("resolved").drop("resolved"))
-        rest = step.where(~F.col("resolved")).select(*queries.columns)
-        if rest.isEmpty():
-            break
-        reach, pending = reach * 8, rest
-    prev = found[0]
-    for part in found[1:]:
-        prev = prev.unionByName(part)
-
-    earlier = all_versions.select("series_id", F.col("timestamp").alias("prev_ts"),
-                                  F.col("aqi").alias("_pa"), F.col("batch").alias("_pb"))
-    value = (prev.join(earlier, ["series_id", "prev_ts"], "left")
-             .where(F.col("_pb").isNull() | (F.col("_pb") <= F.col("batch")))
-             .groupBy(*STORE_KEY, "batch").agg(F.max_by("_pa", "_pb").alias("prev_aqi")))
+    prev = previous_existing(keys, versions.select(*STORE_KEY, "batch"))
+    value = _value_as_of(all_versions, prev)
     log = (versions.drop("aqi_change_rate").join(value, [*STORE_KEY, "batch"], "left")
            .withColumn("aqi_change_rate", _change(F.col("aqi"), F.col("prev_aqi")))
            .select(*FEATURE_TABLE_COLUMNS, "batch"))
@@ -204,3 +237,8 @@ def final_table(stored: DataFrame, log: DataFrame) -> DataFrame:
     last = latest_per_key(log, STORE_KEY, ["batch"]).select(*FEATURE_TABLE_COLUMNS)
     kept = stored.select(*FEATURE_TABLE_COLUMNS).join(last.select(*STORE_KEY), STORE_KEY, "left_anti")
     return kept.unionByName(last)
+
+
+def table_as_of(stored: DataFrame, log: DataFrame, batch: int) -> DataFrame:
+    """The feature table as it stood right after a batch: the log up to it over the first table."""
+    return final_table(stored.dropDuplicates(STORE_KEY), log.where(F.col("batch") <= batch))

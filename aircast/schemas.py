@@ -90,7 +90,6 @@ POLLUTION_RECORD = T.StructType([
 ])
 POLLUTION_PAYLOAD = T.StructType([
     T.StructField("list", T.ArrayType(POLLUTION_RECORD)),
-    T.StructField("_corrupt", T.StringType()),
 ])
 
 # Weather payload: {"hourly": {"time": [...], "temperature_2m": [...], ...}}.
@@ -103,15 +102,6 @@ HOURLY = T.StructType([
 ])
 WEATHER_PAYLOAD = T.StructType([
     T.StructField("hourly", HOURLY),
-    T.StructField("_corrupt", T.StringType()),
-])
-
-# A permissive shape used only to tell invalid JSON from valid JSON of an
-# unexpected shape: every declared field is read as raw text.
-JSON_PROBE = T.StructType([
-    T.StructField("list", T.StringType()),
-    T.StructField("hourly", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
 ])
 
 TABLE_SCHEMAS = {

@@ -56,34 +56,38 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/aircast/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """File-system path of a ``file:`` URI; other URIs are returned unchanged."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of a path (any scheme) and the path as it wants it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through Hadoop's file system (any scheme)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether a path exists."""
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file through Hadoop's file system (any scheme)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names directly under a folder; none when it is missing."""
+    fs, hpath = _file_system(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears under its name only when complete; it must not exist yet."""
+    fs, hpath = _file_system(spark, path)
+    part = _file_system(spark, f"{path.rpartition('/')[0]}/part-{uuid.uuid4().hex}")[1]
+    out = fs.create(part, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    if fs.exists(hpath) or not fs.rename(part, hpath):
+        raise FileExistsError(f"another run wrote {path} first")
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """Read a small marker file written by ``write_text``; None when absent."""
-    if not path_exists(spark, path):
-        return None
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """Lines of a small text file."""
+    return [r.value for r in spark.read.text(path).collect()]
 
 
 def path_signature(spark: SparkSession, path: str) -> str:

@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 
 from aircast.config import POLLUTANTS
 from aircast.functions.aqi import nan_to_null
-from aircast.schemas import JSON_PROBE, POLLUTION_PAYLOAD, WEATHER_PAYLOAD
+from aircast.schemas import POLLUTION_PAYLOAD, WEATHER_PAYLOAD
 from aircast.sources.tables import normalise_key
 
-_CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
-
 # Weather payload arrays and the column each one feeds.
 WEATHER_ARRAYS = (
     ("temperature_2m", "temperature"),
@@ -27,26 +25,31 @@ WEATHER_ARRAYS = (
 )
 
 
-def _parse_once(df: DataFrame, schema) -> DataFrame:
-    """Add ``parsed``: the payload parsed with ``schema``, evaluated once per row.
+def is_json(text) -> Column:
+    """Whether a text is one JSON value and nothing else.
 
-    The parse sits inside a generator (``explode`` of a one-element array), so
-    filters and field reads above it use the parsed struct instead of the
-    optimizer substituting, and re-running, the parse in each of them.
+    Spark's JSON functions ignore text after the first value. Put in brackets,
+    a single value makes a list of one; put behind a key, it makes an object.
+    Text that is not one value fails at least one of the two.
     """
-    parsed = F.from_json(F.col("payload"), schema, _CORRUPT)
-    return df.select("*", F.explode(F.array(parsed)).alias("parsed"))
+    c = F.col(text) if isinstance(text, str) else text
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    whole = F.json_object_keys(F.concat(F.lit('{"value":'), c, F.lit("}"))).isNotNull()
+    return F.coalesce(alone & whole, F.lit(False))
 
 
-def _is_malformed(parsed: Column) -> Column:
-    """True when the payload text is not valid JSON.
+def _parse_once(df: DataFrame, schema) -> DataFrame:
+    """Add ``valid`` (the payload is JSON) and ``parsed`` (an object read with ``schema``), once per row.
 
-    A declared-schema parse also flags valid JSON of an unexpected shape, so
-    only those flagged rows are re-read with a permissive all-text schema; a
-    row is malformed only if that parse fails too.
+    Both sit inside a generator (``explode`` of a one-element array), so
+    filters and field reads above use the parsed struct instead of the
+    optimizer substituting, and re-running, the parse in each of them.
     """
-    probe = F.from_json(F.col("payload"), JSON_PROBE, _CORRUPT)
-    return F.when(parsed["_corrupt"].isNull(), F.lit(False)).otherwise(probe["_corrupt"].isNotNull())
+    is_object = F.col("payload").rlike(r"^\s*\{")
+    once = F.struct(is_json("payload").alias("valid"),
+                    F.when(is_object, F.from_json(F.col("payload"), schema)).alias("parsed"))
+    return (df.select("*", F.explode(F.array(once)).alias("_once"))
+            .select(*df.columns, F.col("_once.valid").alias("valid"), F.col("_once.parsed").alias("parsed")))
 
 
 def pollution_status(df: DataFrame) -> DataFrame:
@@ -58,7 +61,7 @@ def pollution_status(df: DataFrame) -> DataFrame:
     out = _parse_once(df.withColumn("series_id", normalise_key("series_id")), POLLUTION_PAYLOAD)
     p = F.col("parsed")
     reason = (F.when(F.col("payload").isNull(), F.lit("missing"))
-              .when(_is_malformed(p), F.lit("malformed"))
+              .when(~F.col("valid"), F.lit("malformed"))
               .when(p["list"].isNull(), F.lit("no_list"))
               .when(F.size(p["list"]) == 0, F.lit("empty_list")))
     return out.withColumn("reason", reason)
@@ -132,7 +135,7 @@ def weather_status(df: DataFrame) -> DataFrame:
         ragged = ragged | h[src].isNull() | (F.size(h[src]) != n)
     ragged = ragged | h["time"].isNull()
     reason = (F.when(F.col("payload").isNull(), F.lit("missing"))
-              .when(_is_malformed(F.col("parsed")), F.lit("malformed"))
+              .when(~F.col("valid"), F.lit("malformed"))
               .when(h.isNull(), F.lit("no_hourly"))
               .when(ragged, F.lit("ragged")))
     return out.withColumn("reason", reason).withColumn("hours", n.cast("int"))

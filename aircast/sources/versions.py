@@ -1,0 +1,67 @@
+"""Parquet tables by UTC date whose changes become visible all at once.
+
+Rows are written to a new folder per commit, split by date. A version is a small
+text file that names, for every date, the commit holding its rows. Writing that
+file is the last step of a change, so a run that stops earlier leaves the table
+as it was. No file is ever overwritten; folders that no version in use names can
+be removed by whoever owns the storage.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from aircast.session import list_names, read_lines, write_new_text
+
+PARTITION = "event_date"
+
+
+class DatedVersions:
+    """The rows of ``schema`` under ``path``, with their date in ``event_date``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, order: Iterable[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = T.StructType([*schema.fields, T.StructField(PARTITION, T.DateType())])
+        self.order = list(order)
+
+    def _versions(self) -> list[str]:
+        return sorted(n for n in list_names(self.spark, f"{self.path}/versions") if n.startswith("v"))
+
+    def _held(self) -> dict[str, str]:
+        """Commit of each date folder in the newest version."""
+        versions = self._versions()
+        lines = read_lines(self.spark, f"{self.path}/versions/{versions[-1]}") if versions else []
+        return dict(line.split(" ") for line in lines if line)
+
+    def exists(self) -> bool:
+        return bool(self._versions())
+
+    def read(self, dates: Iterable | None = None) -> DataFrame:
+        """All rows, or those of some dates; a missing or empty table gives no rows."""
+        wanted = None if dates is None else {f"{PARTITION}={d or '__HIVE_DEFAULT_PARTITION__'}" for d in dates}
+        paths = [f"{self.path}/rows/commit={commit}/{date}" for date, commit in self._held().items()
+                 if wanted is None or date in wanted]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/rows").parquet(*paths)
+        return rows.select(*self.schema.names)
+
+    def commit(self, rows: DataFrame, replace: bool = False) -> None:
+        """Make ``rows`` the whole content of their dates, or with ``replace`` of the table.
+
+        Range partitioning by date, series and time splits a busy series' day over tasks.
+        """
+        commit, versions = uuid.uuid4().hex, self._versions()
+        held = {} if replace else self._held()
+        folder = f"{self.path}/rows/commit={commit}"
+        (rows.select(*self.schema.names).repartitionByRange(PARTITION, *self.order)
+         .write.partitionBy(PARTITION).parquet(folder))
+        held |= {name: commit for name in list_names(self.spark, folder) if name.startswith(f"{PARTITION}=")}
+        number = int(versions[-1][1:]) + 1 if versions else 1
+        write_new_text(self.spark, f"{self.path}/versions/v{number:012d}",
+                       "\n".join(f"{date} {name}" for date, name in sorted(held.items())))

@@ -3,53 +3,41 @@
 Rows keep the ``arrival_seq`` and ``idx`` they came from, so batches can be
 merged in any order: for each (series_id, event_time) the row from the
 greatest (arrival_seq, idx) seen so far wins. Only dates touched by a batch
-are rewritten, through a staging folder and dynamic partition overwrite.
+are written anew, and a merge takes effect in one step.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aircast.config import WEATHER_COLUMNS
+from aircast.functions.calendar import utc_date
 from aircast.operators.readings import latest_per_key
-from aircast.session import path_exists, work_path
+from aircast.schemas import WEATHER_TABLE
+from aircast.sources.versions import PARTITION, DatedVersions
 
 KEY = ["series_id", "event_time"]
-COLUMNS = [*KEY, "arrival_seq", "idx", *WEATHER_COLUMNS]
-PARTITION = "event_date"
-
-
-def _write(df: DataFrame, path: str) -> None:
-    (df.withColumn(PARTITION, F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / 86400).cast("int")))
-     .repartitionByRange(PARTITION, "series_id", "event_time")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))
+STORED = T.StructType([*WEATHER_TABLE.fields, T.StructField("arrival_seq", T.LongType()),
+                       T.StructField("idx", T.IntegerType())])
 
 
 class WeatherTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._rows = DatedVersions(spark, path, STORED, KEY)
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
-
-    def read_all(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self._rows.exists()
 
     def read(self) -> DataFrame:
-        return self.read_all().select(*KEY, *WEATHER_COLUMNS)
+        return self._rows.read().select(*KEY, *WEATHER_COLUMNS)
 
     def upsert(self, hours: DataFrame) -> None:
-        """Merge parsed weather hours (with arrival_seq and idx) into the table."""
-        new = latest_per_key(hours.select(*COLUMNS), KEY, ["arrival_seq", "idx"])
-        if not self.exists():
-            _write(new, self.path)
-            return
-        new = new.withColumn(PARTITION, F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / 86400).cast("int")))
-        stored = self.read_all()
-        touched = stored.join(new.select(PARTITION).distinct(), PARTITION, "left_semi")
-        merged = latest_per_key(touched.select(*COLUMNS).unionByName(new.select(*COLUMNS)), KEY, ["arrival_seq", "idx"])
-        staging = work_path(self.spark, "weather_staging")
-        _write(merged, staging)
-        _write(self.spark.read.parquet(staging).select(*COLUMNS), self.path)
+        """Merge parsed weather hours (with arrival_seq and idx) into the table; a missing table starts empty."""
+        date = utc_date(F.unix_seconds("event_time"))
+        dates = [r[0] for r in hours.select(date).distinct().collect()]
+        both = self._rows.read(dates).select(*STORED.names).unionByName(hours.select(*STORED.names))
+        self._rows.commit(latest_per_key(both, KEY, ["arrival_seq", "idx"]).withColumn(PARTITION, date))

@@ -1,5 +1,6 @@
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from aircast.config import POLLUTANTS
@@ -84,6 +85,14 @@ def test_replay_equals_literal_batch_loop(spark):
     assert got == rows(current.select(*FEATURE_TABLE_COLUMNS))
     assert log.select("batch").distinct().count() == len(batches)
 
+    # Going on from the table after any batch ends in the same table.
+    log = spark.createDataFrame(log.collect(), log.schema)
+    for b in (0, 2):
+        then = IN.table_as_of(stored_df, log, b)
+        later = rdf.where(IN.landing_hour("arrival_seq") > b)
+        assert rows(IN.replay_batches(then, later, IN.landing_hour("arrival_seq"))[1]) == got
+    assert rows(IN.table_as_of(stored_df, log, -1)) == rows(stored_df)
+
 
 def test_change_vs_stored_excludes_same_time(spark):
     stored = spark.createDataFrame([("A", 100, 10), ("A", 200, 20), ("B", 50, 5)],
@@ -131,3 +140,35 @@ def test_lookback_finds_predecessor_far_back(spark):
     assert got[("A", 1000 * H)] == aqi[("A", 1000 * H)] - 12
     assert got[("B", 999 * H)] == aqi[("B", 999 * H)] - 90
     assert got[("C", 999 * H)] == 0
+
+
+def test_previous_existing_looks_past_days_that_came_later(spark):
+    """Only one key, years back, existed by the batch; all nearer ones were landed afterwards."""
+    day = 24 * 3600
+    data = [("A", 5, 0), ("A", 7, 9)] + [("A", 3000 * day + h * 3600, 9) for h in range(200)]
+    keys = spark.createDataFrame(data, "series_id string, timestamp long, first_batch long")
+    asked = [("A", 3000 * day + 199 * 3600, 8), ("A", 3000 * day + 199 * 3600, 9), ("A", 5, 9), ("B", 7, 9), ("A", 3000 * day, 9)]
+    found = IN.previous_existing(keys, spark.createDataFrame(asked, "series_id string, timestamp long, batch long"))
+    assert {(r.series_id, r.timestamp, r.batch): r.prev_ts for r in found.collect()} == dict(zip(
+        asked, [5, 3000 * day + 198 * 3600, None, None, 7]))
+
+
+def test_create_replaces_and_a_stopped_upsert_changes_nothing(spark, monkeypatch):
+    table = FeatureTable(spark, work_path(spark, "test_versions"))
+    assert table.read().count() == 0
+    one = smoke_rows(spark).limit(1)
+    table.upsert(one, merge=IN.with_change_vs_table)
+    assert table.read().count() == 1
+    table.create(smoke_rows(spark))
+
+    def stop(*_):
+        raise OSError("stopped before the new version is named")
+
+    before = rows(table.read())
+    with monkeypatch.context() as patched:
+        patched.setattr("aircast.sources.versions.write_new_text", stop)
+        with pytest.raises(OSError):
+            table.upsert(one.withColumn("aqi", F.lit(1)))
+    assert rows(table.read()) == before
+    table.create(one)
+    assert table.read().count() == 1

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from aircast import jobs
-from aircast.schemas import FEATURE_TABLE_COLUMNS
+from aircast.schemas import AQI_FEATURES, FEATURE_TABLE_COLUMNS, POLLUTION_CURRENT
 from aircast.session import work_path
 from aircast.sources.tables import read_table
 from aircast.sources.weather_store import WeatherTable
@@ -69,3 +69,16 @@ def test_latest_status_stream_never_replaced_by_late_poll(spark, sf0001):
     ST.latest_status_stream(spark, landing, f"{root}/out", f"{root}/ck", max_files_per_trigger=1)
     got = rows(ST.read_latest_version(spark, f"{root}/out"))
     assert got == rows(jobs.current_conditions(spark, sf0001))
+
+
+def test_old_poll_landing_again_keeps_the_newer_reading(spark):
+    """Made-up polls: a copy of the first lands after the second, which corrected it."""
+    def poll(seq, pm):
+        return ("S", seq, None, '{"list": [{"dt": 1750000000, "components": {"pm2_5": %s}}]}' % pm)
+
+    landing = work_path(spark, "test_relanded")
+    for polls in ([poll(1, 10.0)], [poll(2, 90.0)], [poll(1, 10.0)]):
+        frame = spark.createDataFrame(polls, "series_id string, arrival_seq long, fetched_at timestamp, payload string")
+        frame.select(*POLLUTION_CURRENT.names).coalesce(1).write.mode("append").parquet(landing)
+    table, _ = jobs.run_feature_stream(spark, landing, spark.createDataFrame([], AQI_FEATURES), max_files_per_trigger=1)
+    assert [r.pm2_5 for r in table.read().collect()] == [90.0]
