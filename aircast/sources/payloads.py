@@ -30,9 +30,11 @@ def is_json(text) -> Column:
 
     Spark's JSON functions ignore text after the first value. Put in brackets,
     a single value makes a list of one; put behind a key, it makes an object.
-    Text that is not one value fails at least one of the two.
+    Text that is not one value fails at least one of the two. The feeds write
+    missing numbers as a bare NaN, which counts as a number here.
     """
     c = F.col(text) if isinstance(text, str) else text
+    c = F.when(c.contains("NaN"), F.regexp_replace(c, r"([:,\[]\s*)NaN(?=\s*[,\]}])", "$1null")).otherwise(c)
     alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
     whole = F.json_object_keys(F.concat(F.lit('{"value":'), c, F.lit("}"))).isNotNull()
     return F.coalesce(alone & whole, F.lit(False))

@@ -15,9 +15,10 @@ def _reasons(spark, status, payloads):
 
 
 def test_reasons_of_pollution_payloads(spark):
-    usable = ['{"list": [{"dt": 1}]}', ' {"list": [{"dt": null}], "more": [1, {"a": "}"}]}\n']
+    usable = ['{"list": [{"dt": 1}]}', ' {"list": [{"dt": null}], "more": [1, {"a": "}"}]}\n',
+              '{"list": [{"dt": 1, "components": {"pm10": NaN, "co":NaN}}], "more": [NaN,NaN]}']
     got = _reasons(spark, P.pollution_status, [None, *NOT_JSON, *OTHER_JSON, '{"list": []}', *usable])
-    assert got == ["missing", *["malformed"] * len(NOT_JSON), *["no_list"] * len(OTHER_JSON), "empty_list", None, None]
+    assert got == ["missing", *["malformed"] * len(NOT_JSON), *["no_list"] * len(OTHER_JSON), "empty_list", None, None, None]
 
 
 def test_reasons_of_weather_payloads(spark):
