@@ -22,7 +22,7 @@ from aircast.llm.encoding import SegmentEncoder, default_tokenizer
 #: The split of byte-level tokenizers: contractions, then runs of letters, digits, other signs and white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-_REMEMBERED_PAIRS = 2_000_000
+_REMEMBERED_PAIRS = 500_000
 
 
 def byte_letters() -> dict[str, int]:
