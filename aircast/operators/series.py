@@ -46,8 +46,7 @@ def with_positions(df: DataFrame, key, order: str, block: int = DEFAULT_BLOCK, t
 
     ``order`` must be unique within a series. Rows are numbered inside
     (series, block) partitions; block sizes and their prefix sums come from
-    the same partitioned rows, so the input feeds one exchange that both
-    branches reuse. The per-block table has one row per (series, block), so
+    the numbered rows. The per-block table has one row per (series, block), so
     it is small; adaptive execution broadcasts it when its measured size
     allows and shuffles it otherwise. With ``total`` the series' row count is
     added under that name.
