@@ -23,6 +23,8 @@ from aircast.llm.encoding import SegmentEncoder, default_tokenizer
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 _REMEMBERED_PAIRS = 500_000
+#: Stands before the first token of a word.
+_START = -1
 
 
 def byte_letters() -> dict[str, int]:
@@ -48,7 +50,8 @@ class TrieBPE:
         self._added = {t["content"]: t["id"] for t in content["added_tokens"]}
         self.tokens |= {number: text.encode() for text, number in self._added.items()}
         self._split = regex.compile("|".join(map(regex.escape, self._added)) or r"(?!)")
-        self._follows: dict[tuple[int | None, int], bool] = {}
+        self._packed = {number: number.to_bytes(4, "little") for number in self.tokens}
+        self._follows: dict[int, bool] = {}
 
     def _merged(self, text: bytes) -> list[int]:
         """Encoding of a short text by the merges themselves, lowest rank first."""
@@ -60,14 +63,12 @@ class TrieBPE:
             ids[at:at + 2] = [self._merges[ids[at], ids[at + 1]][1]]
         return ids
 
-    def _may_follow(self, before: int | None, token: int) -> bool:
-        """Whether the merges leave these neighbours as they are (None: the start of a word)."""
-        known = self._follows.get((before, token))
-        if known is None:
-            if len(self._follows) > _REMEMBERED_PAIRS:
-                self._follows.clear()
-            pair = [token] if before is None else [before, token]
-            known = self._follows[before, token] = self._merged(b"".join(self.tokens[t] for t in pair)) == pair
+    def _may_follow(self, before: int, token: int) -> bool:
+        """Whether the merges leave these neighbours as they are (``_START``: the start of a word)."""
+        if len(self._follows) > _REMEMBERED_PAIRS:
+            self._follows.clear()
+        pair = [token] if before == _START else [before, token]
+        known = self._follows[before << 32 | token] = self._merged(b"".join(self.tokens[t] for t in pair)) == pair
         return known
 
     def encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
@@ -76,8 +77,8 @@ class TrieBPE:
         ``last`` holds the last token of every prefix on the way to the current node; going to
         the next word keeps those of the prefix that both share.
         """
-        encoded, number, follows = {}, self._number.get, self._follows
-        last: list[int | None] = [None]
+        encoded, number, follows, tokens, packed = {}, self._number.get, self._follows, self.tokens, self._packed
+        last = [_START]
         path = b""
         for word in sorted(words):
             shared, most = 0, min(len(path), len(word))
@@ -87,14 +88,17 @@ class TrieBPE:
             for end in range(shared + 1, len(word) + 1):
                 for start in range(max(0, end - self._longest), end):
                     token = number(word[start:end])
-                    if token is not None and (follows.get((last[start], token)) or self._may_follow(last[start], token)):
-                        last.append(token)
-                        break
+                    if token is not None:
+                        fits = follows.get(last[start] << 32 | token)
+                        if self._may_follow(last[start], token) if fits is None else fits:
+                            last.append(token)
+                            break
             path, ids, end = word, [], len(word)
             while end:
-                ids.append(last[end])
-                end -= len(self.tokens[last[end]])
-            encoded[word] = np.array(ids[::-1], dtype="<u4").tobytes()
+                ids.append(packed[last[end]])
+                end -= len(tokens[last[end]])
+            ids.reverse()
+            encoded[word] = b"".join(ids)
         return encoded
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
