@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aircast.config import TRAINING_CUTOFF, WEATHER_COLUMNS
+from aircast.config import RECENT_WINDOW_SECONDS, TRAINING_CUTOFF, WEATHER_COLUMNS
 from aircast.operators import audit as AU
 from aircast.operators import coverage as CV
 from aircast.operators import features as FE
 from aircast.operators import readings as R
 from aircast.operators import weather as W
 from aircast.functions.aqi import aqi_gapped as aqi_gapped_fn
+from aircast.functions.calendar import utc_date
 from aircast.plans import ingest as IN
 from aircast.plans import serving as SV
 from aircast.plans import training as TR
@@ -27,7 +28,7 @@ from aircast.streaming import ingest as ST
 from aircast.sources import payloads as P
 from aircast.sources.ranges import backfill_ranges as _backfill_ranges
 from aircast.sources.tables import read_table, table_path
-from aircast.session import materialize, path_signature, work_path
+from aircast.session import materialize, path_exists, path_signature, work_path
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,18 +284,27 @@ def _quarantine_pollution(spark: SparkSession, history: DataFrame | None, curren
     _write_and_scan(spark, P.pollution_quarantine(empty_h, empty_c), "quarantine_pollution")
 
 
+def _stored_table(spark: SparkSession, data_dir: str, path: str | None, name: str) -> FeatureTable:
+    """The lasting feature table at ``path``, or a new one; a missing table starts as the stored features."""
+    table = FeatureTable(spark, path or work_path(spark, name))
+    if not table.exists():
+        table.create(_features(spark, data_dir))
+    return table
+
+
 def _new_table(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     table = FeatureTable(spark, work_path(spark, name))
     table.create(rows)
     return table.read()
 
 
-def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_history(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Landed history payloads become feature rows upserted into the stored table.
 
     Readings are deduplicated by key before the change rate, which is
-    measured between consecutive new rows as the backfill writer does. The
-    merged table is written once.
+    measured between consecutive new rows as the backfill writer does. Name
+    the lasting table with ``table_path``: only the dates of new rows are
+    written again.
     """
     history = _history(spark, data_dir)
     _quarantine_pollution(spark, history, None)
@@ -303,22 +313,25 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     new = materialize(spark, IN.feature_rows(R.dedupe_readings(readings)), "backfill_rows")
     new = FE.change_rate(new.drop("aqi_change_rate"))
     new = materialize(spark, new.select(*FEATURE_TABLE_COLUMNS), "backfill_batch")
-    stored = _features(spark, data_dir)
-    merged = stored.join(new.select("series_id", "timestamp"), ["series_id", "timestamp"], "left_anti") \
-        .unionByName(new)
-    return _new_table(spark, merged, "features_backfill")
+    table = _stored_table(spark, data_dir, table_path, "features_backfill")
+    table.upsert(new)
+    return table.read()
+
 
+def hourly_ingest_run(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """One ingest run over all landed current polls, merged into the stored table.
 
-def _current_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    Name the lasting table with ``table_path``: only the dates of new rows are written again.
+    """
     current = _current(spark, data_dir)
     _quarantine_pollution(spark, None, current)
-    return materialize(spark, IN.feature_rows(IN.latest_per_reading_key(P.current_readings(current))), "ingest_batch")
-
-
-def hourly_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One ingest run over all landed current polls, merged into the stored table."""
-    merged = IN.merge_batch(_features(spark, data_dir), _current_batch(spark, data_dir))
-    return _new_table(spark, merged, "features_hourly")
+    keep = ("arrival_seq",)
+    batch = materialize(spark, IN.feature_rows(IN.latest_per_reading_key(P.current_readings(current)), keep=keep),
+                        "ingest_batch")
+    table = _stored_table(spark, data_dir, table_path, "features_hourly")
+    table.upsert(batch, merge=lambda stored, new: IN.with_change_vs_table(
+        stored, new, lookback_seconds=ST.LOOKBACK_SECONDS, keep=keep))
+    return table.read()
 
 
 def change_vs_stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,10 +393,10 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _SPLITS[memo]
 
 
-def _models(spark: SparkSession, data_dir: str) -> list:
+def _models(spark: SparkSession, data_dir: str, models_root: str | None = None) -> list:
     """The three horizon models trained on this folder's stored features and weather."""
     return TR.train_horizon_models(spark, lambda: _split(spark, data_dir).where(F.col("split") == "train"),
-                                   _inputs_key(spark, data_dir))
+                                   _inputs_key(spark, data_dir), models_root=models_root)
 
 
 def train_horizon_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,35 +419,34 @@ def holdout_metrics_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.holdout_metrics_by_site(score_holdout(spark, data_dir))
 
 
-def daily_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_training(spark: SparkSession, data_dir: str, registry_path: str | None = None,
+                   models_root: str | None = None) -> DataFrame:
     """The daily job: build and split the training set, fit, evaluate and register three models.
 
-    Stage row counts are recorded in a table beside the registry. The three
-    new registry rows are appended to a copy of the registry and returned.
+    Stage row counts are recorded in a table of their own. The three new rows
+    are appended to the registry at ``registry_path`` and returned. A missing
+    registry starts as the data folder's; without a path a new one is made.
+    Serving from a later application needs a lasting ``models_root`` too.
     """
     _write_and_scan(spark, stage_counts(spark, data_dir), "training_stage_counts")
-    models = _models(spark, data_dir)
+    models = _models(spark, data_dir, models_root)
     test = _split(spark, data_dir).where(F.col("split") == "test")
     metrics = TR.holdout_metrics(spark, TR.score_holdout(models, test))
-    registry = read_table(spark, data_dir, "model_registry")
-    entries = TR.registry_entries(spark, models, metrics, registry)
-    path = work_path(spark, "model_registry")
-    entries.write.mode("overwrite").parquet(f"{path}/new")
-    new = spark.read.parquet(f"{path}/new")
-    registry.unionByName(new.withColumn("run_id", F.xxhash64("model_name", "version")), allowMissingColumns=True) \
-        .write.mode("overwrite").parquet(f"{path}/registry")
+    path = registry_path or work_path(spark, "model_registry")
+    if not path_exists(spark, path):
+        read_table(spark, data_dir, "model_registry").coalesce(1).write.parquet(path)
+    new = materialize(spark, TR.registry_entries(spark, models, metrics, TR.registered(spark, path)), "registry_entries")
+    TR.register(new, path)
     return new
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per series left after each stage of building the training data."""
     feats = _features(spark, data_dir)
-    pm = F.col("pm2_5")
     after = F.col("timestamp") > TRAINING_CUTOFF
     first = feats.groupBy("series_id").agg(
         F.count(F.lit(1)).alias("loaded"),
-        F.count_if(after).cast("long").alias("after_cutoff"),
-        F.count_if(after & (pm > 0) & ~F.isnan(pm)).cast("long").alias("_valid_raw"))
+        F.count_if(after).cast("long").alias("after_cutoff"))
     base = FE.clean_base(feats)
     valid = base.groupBy("series_id").agg(F.count(F.lit(1)).alias("valid"))
     weathered = (FE.joined_weather(base, _weather(spark, data_dir)).where(W.weather_complete())
@@ -463,10 +475,13 @@ def _parsed_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _window_inputs(spark: SparkSession, data_dir: str, as_of: int | None) -> tuple[DataFrame, DataFrame]:
+    """Parsed current readings, and the recent window; only payloads requested for its days are parsed."""
     current = _parsed_current(spark, data_dir)
-    as_of = SV.default_as_of(current) if as_of is None else as_of
-    recent = SV.recent_window(IN.latest_per_reading_key(current), _weather(spark, data_dir), as_of)
-    return current, recent
+    as_of = (SV.default_as_of(current) or 0) if as_of is None else as_of
+    first, last = (utc_date(F.lit(t)) for t in (as_of - RECENT_WINDOW_SECONDS, as_of))
+    landed = read_table(spark, data_dir, "weather_history").where((F.col("end_date") >= first) & (F.col("start_date") <= last))
+    weather = W.weather_table(P.weather_hours(landed))
+    return current, SV.recent_window(IN.latest_per_reading_key(current), materialize(spark, weather, "recent_weather"), as_of)
 
 
 def recent_window(spark: SparkSession, data_dir: str, as_of: int | None = None) -> DataFrame:
@@ -495,17 +510,19 @@ def health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_report(spark: SparkSession, data_dir: str, as_of: int | None = None,
-                    models_root: str | None = None) -> DataFrame:
+                    registry_path: str | None = None, models_root: str = "",
+                    pins: dict[int, int] | None = None) -> DataFrame:
     """The serving job: current AQI, forecasts, worst day and alert per series, written as a table.
 
-    With ``models_root`` the models are those ``select_models`` picks from the
-    registry, loaded from that folder; otherwise the models trained on this
-    folder's stored features are used.
+    With ``registry_path`` the models are the latest that ``daily_training``
+    registered there, or the versions that ``pins`` names by horizon; relative
+    artifact paths are taken from ``models_root``. Otherwise the models trained
+    on this folder's stored features are used.
     """
     current, recent = _window_inputs(spark, data_dir, as_of)
     bound = SV.default_as_of(current) if as_of is None else as_of
-    if models_root:
-        models = TR.load_models(spark, select_models(spark, data_dir), models_root)
+    if registry_path:
+        models = TR.load_models(spark, TR.select_models(TR.registered(spark, registry_path), pins), models_root)
     else:
         models = _models(spark, data_dir)
     forecasts = SV.forecast_latest(SV.live_features(recent), models)

@@ -2,16 +2,18 @@
 
 The training set is built lazily, materialised once (``persist``) and shared
 by the three fits; only model metadata and metrics reach the driver. Fitted
-pipelines are saved under the shared checkpoint folder, keyed by a
-fingerprint of the inputs and settings, so serving jobs reuse them.
+pipelines are saved under a models folder, keyed by a fingerprint of the
+inputs and settings, and registered with their path, so serving loads them.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import re
+import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -19,7 +21,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aircast.config import (
     FEATURE_COLUMNS,
@@ -29,7 +30,8 @@ from aircast.config import (
     HORIZONS,
     MODEL_NAME_PREFIX,
 )
-from aircast.session import checkpoint_root, path_exists
+from aircast.schemas import MODEL_REGISTRY
+from aircast.session import checkpoint_root, list_names, read_lines, write_new_text
 
 
 @dataclass(frozen=True)
@@ -39,8 +41,10 @@ class ForestSettings:
     max_depth: int = FOREST_DEPTH
     seed: int = FOREST_SEED
     max_bins: int = 32
-    # Node-split aggregation memory per task; None sizes it from the JVM heap.
-    max_memory_mb: int | None = None
+    # Executor memory for node statistics per task and fit. More means fewer passes over the rows.
+    max_memory_mb: int = 64
+    # Horizons fitted at the same time.
+    concurrent_fits: int = len(HORIZONS)
 
 
 @dataclass
@@ -61,29 +65,10 @@ def forest_pipeline(target: str, features=FEATURE_COLUMNS, settings: ForestSetti
     forest = RandomForestRegressor(featuresCol="features", labelCol=target, predictionCol="prediction",
                                    numTrees=settings.num_trees, maxDepth=settings.max_depth,
                                    seed=settings.seed, featureSubsetStrategy="all",
-                                   maxBins=settings.max_bins, maxMemoryInMB=settings.max_memory_mb or 64)
+                                   maxBins=settings.max_bins, maxMemoryInMB=settings.max_memory_mb)
     return Pipeline(stages=[assembler, forest])
 
 
-def heap_bytes(spark: SparkSession) -> int:
-    """Maximum heap of the driver JVM (in local mode also the executors' heap)."""
-    return int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory())
-
-
-def sized(spark: SparkSession, settings: ForestSettings) -> tuple[ForestSettings, bool]:
-    """Settings with split memory sized to the heap, and whether fits may run concurrently.
-
-    A forest of 100 deep trees can exhaust a 1 GB heap at Spark's default
-    split memory, so small heaps get 32 MB and fit one horizon at a time.
-    """
-    heap = heap_bytes(spark)
-    parallel = heap >= 6 * 1024 ** 3
-    if settings.max_memory_mb is None:
-        budget = heap // (1024 ** 2) // (32 * (len(HORIZONS) if parallel else 1))
-        settings = replace(settings, max_memory_mb=int(max(32, min(512, budget))))
-    return settings, parallel
-
-
 # Models loaded or fitted in this driver process, by (application, folder).
 _LOADED: dict[tuple[str, str], list] = {}
 
@@ -93,52 +78,51 @@ def fingerprint(*parts) -> str:
     return hashlib.sha256(json.dumps(parts, sort_keys=True, default=str).encode()).hexdigest()[:20]
 
 
+def _saved_fit(spark: SparkSession, root: str) -> list[dict]:
+    """What a complete earlier fit under ``root`` noted of its models; empty without one."""
+    notes = sorted(n for n in list_names(spark, root) if n.endswith(".json"))
+    return json.loads("".join(read_lines(spark, f"{root}/{notes[0]}"))) if notes else []
+
+
 def train_horizon_models(spark: SparkSession, train_rows, key: str,
                          settings: ForestSettings = ForestSettings(),
-                         features=FEATURE_COLUMNS) -> list[HorizonModel]:
+                         features=FEATURE_COLUMNS, models_root: str | None = None) -> list[HorizonModel]:
     """Fit (or reload) one forest per horizon on the 'train' rows.
 
     ``train_rows`` is a DataFrame or a callable returning one; a callable is
-    only evaluated when the models must be fitted. ``key`` identifies the input data; with the settings it names the model
-    folder, so a second job over the same inputs loads instead of refitting.
+    only evaluated when the models must be fitted. ``key`` identifies the input
+    data; with the settings it names the folder under ``models_root``, so a
+    later job or application over the same inputs loads instead of refitting.
+    Without ``models_root`` models last as long as this application's
+    checkpoint folder. A fit never overwrites an earlier one's files.
     """
-    root = f"{checkpoint_root(spark).rstrip('/')}/aircast/models/{fingerprint(key, settings.__dict__, list(features))}"
+    models_root = models_root or f"{checkpoint_root(spark).rstrip('/')}/aircast/models"
+    root = f"{models_root.rstrip('/')}/{fingerprint(key, settings.__dict__, list(features))}"
     memo = (spark.sparkContext.applicationId, root)
     if memo in _LOADED:
         return _LOADED[memo]
-    done = f"{root}/_COMPLETE"
-    out: list[HorizonModel] = []
-    if path_exists(spark, done):
-        meta = {r["horizon"]: r for r in spark.read.json(f"{root}/meta").collect()}
-        for h in HORIZONS:
-            m = meta[h]
-            out.append(HorizonModel(h, PipelineModel.load(m["path"]), list(m["feature_columns"]), m["path"],
-                                    int(m["training_rows"])))
-        _LOADED[memo] = out
-        return out
-    fit_settings, parallel = sized(spark, settings)
+    saved = _saved_fit(spark, root)
+    if saved:
+        _LOADED[memo] = [HorizonModel(model=PipelineModel.load(m["path"]), **m) for m in saved]
+        return _LOADED[memo]
     if callable(train_rows):
         train_rows = train_rows()
+    run = uuid.uuid4().hex
     cached = train_rows.select(*features, *[f"future_aqi_day{h}" for h in HORIZONS]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = cached.count()
 
         def fit(h: int) -> HorizonModel:
-            model = forest_pipeline(f"future_aqi_day{h}", features, fit_settings).fit(cached)
-            path = f"{root}/day{h}"
-            model.write().overwrite().save(path)
+            model = forest_pipeline(f"future_aqi_day{h}", features, settings).fit(cached)
+            path = f"{root}/{run}/day{h}"
+            model.write().save(path)
             return HorizonModel(h, model, list(features), path, n)
-        if parallel:
-            with ThreadPoolExecutor(max_workers=len(HORIZONS)) as pool:
-                out = list(pool.map(fit, HORIZONS))
-        else:
-            out = [fit(h) for h in HORIZONS]
+        with ThreadPoolExecutor(max_workers=settings.concurrent_fits) as pool:
+            out = list(pool.map(fit, HORIZONS))
     finally:
         cached.unpersist()
-    rows = [(m.horizon, m.path, m.feature_columns, m.training_rows) for m in out]
-    schema = "horizon int, path string, feature_columns array<string>, training_rows long"
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").json(f"{root}/meta")
-    spark.createDataFrame([(1,)], "ok int").coalesce(1).write.mode("overwrite").json(done)
+    notes = [{k: v for k, v in vars(m).items() if k != "model"} for m in out]
+    write_new_text(spark, f"{root}/{run}.json", json.dumps(notes))
     _LOADED[memo] = out
     return out
 
@@ -188,21 +172,6 @@ def holdout_metrics(spark: SparkSession, scored: DataFrame) -> DataFrame:
     return out.select("horizon", F.coalesce("test_rows", F.lit(0)).cast("long").alias("test_rows"), "rmse", "mae", "r2")
 
 
-REGISTRY_ROW = T.StructType([
-    T.StructField("model_name", T.StringType()),
-    T.StructField("version", T.IntegerType()),
-    T.StructField("horizon", T.IntegerType()),
-    T.StructField("registered_at", T.TimestampType()),
-    T.StructField("artifact_path", T.StringType()),
-    T.StructField("feature_columns", T.ArrayType(T.StringType())),
-    T.StructField("metrics", T.StructType([T.StructField("rmse", T.DoubleType()),
-                                           T.StructField("mae", T.DoubleType()),
-                                           T.StructField("r2", T.DoubleType())])),
-    T.StructField("training_rows", T.LongType()),
-    T.StructField("description", T.StringType()),
-])
-
-
 def registry_entries(spark: SparkSession, models: list[HorizonModel], metrics: DataFrame,
                      registry: DataFrame) -> DataFrame:
     """The registry rows a training run appends: next version per model name."""
@@ -218,6 +187,21 @@ def registry_entries(spark: SparkSession, models: list[HorizonModel], metrics: D
                     F.struct("rmse", "mae", "r2").alias("metrics"), "training_rows", desc.alias("description")))
 
 
+def registered(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of the model registry stored at ``path``."""
+    return spark.read.schema(MODEL_REGISTRY).parquet(path)
+
+
+def register(entries: DataFrame, path: str) -> None:
+    """Append a training run's rows to the registry at ``path``.
+
+    They go into one file, so readers see all of them or none. Versions are
+    counted from the stored rows: let one training run publish at a time.
+    """
+    rows = entries.withColumn("run_id", F.xxhash64("model_name", "version"))
+    rows.select(*MODEL_REGISTRY.names).coalesce(1).write.mode("append").parquet(path)
+
+
 def select_models(registry: DataFrame, pins: dict[int, int] | None = None) -> DataFrame:
     """Per horizon the usable registry row to serve: the pinned version, else the latest."""
     usable = registry.where(F.col("artifact_path").isNotNull())
@@ -236,13 +220,16 @@ def select_models(registry: DataFrame, pins: dict[int, int] | None = None) -> Da
 def load_models(spark: SparkSession, selected: DataFrame, root: str = "") -> list[HorizonModel]:
     """Load each selected horizon's pipeline with its own feature order.
 
+    Relative artifact paths are taken from ``root``; absolute ones, as training registers, stand.
     The order is read from the pipeline's assembler, which is what scoring
     uses; a registry entry that lists a different order is an error, since
     its metrics would not describe the stored artifact.
     """
     out = []
     for r in selected.collect():
-        path = r["artifact_path"] if not root else f"{root.rstrip('/')}/{r['artifact_path']}"
+        path = r["artifact_path"]
+        if root and not re.match(r"/|[A-Za-z][\w+.-]*:", path):
+            path = f"{root.rstrip('/')}/{path}"
         model = PipelineModel.load(path)
         order = list(model.stages[0].getInputCols())
         if list(r["feature_columns"]) != order:

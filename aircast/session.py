@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", app_name: str = "aircast", **conf) -> SparkSession:
@@ -91,13 +92,10 @@ def read_lines(spark: SparkSession, path: str) -> list[str]:
 
 
 def path_signature(spark: SparkSession, path: str) -> str:
-    """Length and modification time of a file or folder tree, as a change marker."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(hpath)
-    status = fs.getFileStatus(hpath)
-    return f"{fs.makeQualified(hpath).toString()}:{summary.getLength()}:{status.getModificationTime()}"
+    """A change marker of a file or folder tree: it covers every file's name, length and time."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    count, mark = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{path}:{count}:{mark}"
 
 
 def materialize(spark: SparkSession, df, name: str):

@@ -3,11 +3,14 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from aircast import jobs
 from aircast.config import POLLUTANTS
+from aircast.functions.calendar import utc_date
 from aircast.operators import features as FE
 from aircast.plans import ingest as IN
 from aircast.schemas import AQI_FEATURES, FEATURE_TABLE_COLUMNS
 from aircast.session import work_path
+from aircast.sources import payloads as P
 from aircast.sources.feature_store import FeatureTable
 from aircast.sources.tables import read_table
 
@@ -172,3 +175,15 @@ def test_create_replaces_and_a_stopped_upsert_changes_nothing(spark, monkeypatch
     assert rows(table.read()) == before
     table.create(one)
     assert table.read().count() == 1
+
+
+def test_scheduled_runs_continue_a_lasting_table(spark, sf0001):
+    path = work_path(spark, "test_lasting")
+    once = rows(jobs.hourly_ingest_run(spark, sf0001, path))
+    held = FeatureTable(spark, path)._rows._held()
+    assert rows(jobs.hourly_ingest_run(spark, sf0001, path)) == once
+    again = FeatureTable(spark, path)._rows._held()
+    polled = {str(r[0]) for r in P.current_readings(read_table(spark, sf0001, "pollution_current"))
+              .select(utc_date("dt")).distinct().collect()}
+    changed = {date.partition("=")[2] for date in again if again[date] != held[date]}
+    assert changed == polled and len(changed) < len(again)

@@ -100,3 +100,45 @@ def test_report_serves_registry_selected_models(spark, sf0001):
 
 def rows_sorted(df):
     return sorted(tuple(r) for r in df.collect())
+
+
+def test_training_publishes_what_a_later_report_serves(spark, sf0001, monkeypatch):
+    from aircast import jobs
+
+    registry, models = work_path(spark, "test_registry"), work_path(spark, "test_models")
+    before = {r.horizon: r.version for r in jobs.read_table(spark, sf0001, "model_registry")
+              .groupBy("horizon").agg(F.max("version").alias("version")).collect()}
+    for run in (1, 2):
+        new = {r.horizon: r.version for r in jobs.daily_training(spark, sf0001, registry, models).collect()}
+        assert new == {h: before.get(h, 0) + run for h in (1, 2, 3)}
+    chosen = TR.select_models(TR.registered(spark, registry)).collect()
+    assert {r.horizon: r.version for r in chosen} == new and all(r.artifact_path.startswith(models) for r in chosen)
+
+    trained = rows_sorted(jobs.forecast_report(spark, sf0001))
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("serving must not fit models")
+
+    monkeypatch.setattr(TR, "train_horizon_models", refuse)
+    assert rows_sorted(jobs.forecast_report(spark, sf0001, registry_path=registry)) == trained
+    pinned = {h: v - 1 for h, v in new.items()}
+    assert rows_sorted(jobs.forecast_report(spark, sf0001, registry_path=registry, pins=pinned)) == trained
+
+
+def test_saved_models_load_without_fitting(spark):
+    rows = [(*[float((i * (k + 3)) % 17) for k in range(len(FEATURE_COLUMNS))], float(i), 1.0, 2.0) for i in range(60)]
+    df = spark.createDataFrame(rows, [*FEATURE_COLUMNS, "future_aqi_day1", "future_aqi_day2", "future_aqi_day3"])
+    root, settings = work_path(spark, "test_models"), TR.ForestSettings(num_trees=2, max_depth=2)
+    fitted = TR.train_horizon_models(spark, df, "key", settings, models_root=root)
+    TR._LOADED.clear()
+    loaded = TR.train_horizon_models(spark, None, "key", settings, models_root=root)
+    assert [(m.horizon, m.path, m.training_rows) for m in loaded] == [(m.horizon, m.path, 60) for m in fitted]
+
+
+def test_recent_window_equals_that_of_all_weather(spark, sf0001):
+    from aircast import jobs
+    from aircast.plans import ingest as IN
+
+    current = jobs._parsed_current(spark, sf0001)
+    whole = SV.recent_window(IN.latest_per_reading_key(current), jobs._weather(spark, sf0001), SV.default_as_of(current))
+    assert sorted(map(repr, jobs.recent_window(spark, sf0001).collect())) == sorted(map(repr, whole.collect()))
