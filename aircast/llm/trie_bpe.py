@@ -23,6 +23,8 @@ from aircast.llm.encoding import SegmentEncoder, default_tokenizer
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 _REMEMBERED_PAIRS = 500_000
+#: Rows whose results a task holds at once.
+_ROWS = 1000
 #: Stands before the first token of a word.
 _START = -1
 
@@ -131,14 +133,19 @@ def model(path: str) -> tuple[TrieBPE, SegmentEncoder]:
     return _MODELS[path]
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        yield from (batch.slice(first, _ROWS) for first in range(0, batch.num_rows, _ROWS))
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    for batch in _small(batches):
         ids = model(path)[1].encode_all(text.as_py() or "" for text in batch.column(1))
         yield pa.record_batch([batch.column(0), pa.array(ids, pa.large_binary()).cast(pa.binary())], names=["id", "ids"])
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _small(batches):
         texts = [None if ids.as_py() is None else model(path)[0].decode(ids.as_py()) for ids in batch.column(1)]
         yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["id", "ids", "text"])
 
