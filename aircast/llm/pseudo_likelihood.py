@@ -4,6 +4,10 @@ A small network sees the words on both sides of a hidden word and predicts it. T
 log-probabilities of all words, each hidden in turn, says how well a text reads. The network
 is trained with numpy on all documents: every task improves the current weights on its own
 rows, and the mean over tasks, weighted by words seen, is the next network.
+
+The network tells the most frequent words apart and takes all others as one. Such a word's
+probability is that of being one of them times its share of their occurrences. The counts for
+that grow with the documents, so they stay in a table.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
+from itertools import filterfalse, repeat
 from math import ceil, log
 
 import numpy as np
@@ -20,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aircast.session import materialize
+
 #: Classes of words times words in a class. Word 0 stands for all words outside the vocabulary, word 1 for the ends of a text.
 CLASSES, MEMBERS = 48, 48
 VOCABULARY, UNKNOWN, END = CLASSES * MEMBERS, 0, 1
@@ -30,6 +36,8 @@ MASKED, ROUNDS, STEP_SIZE, STEP_WORDS = 0.1, 2, 0.1, 2048
 _BLOCK = 8192
 #: Different words that a task counts before it passes its counts on.
 _COUNTED = 200_000
+#: Rows whose words outside the vocabulary a task holds at once.
+_ROWS = 1000
 
 
 @dataclass
@@ -107,6 +115,10 @@ def _class_runs(words: np.ndarray) -> Iterator[tuple[int, slice]]:
     return ((k, slice(a, b)) for k, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())) if b > a)
 
 
+def _words(text: str | None) -> list[str]:
+    return (text or "").lower().split()
+
+
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counted: Counter[str] = Counter()
 
@@ -118,23 +130,28 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for text in batch.column(0):
-            counted.update((text.as_py() or "").lower().split())
+            counted.update(_words(text.as_py()))
             if len(counted) >= _COUNTED:
                 yield passed_on()
     if counted:
         yield passed_on()
 
 
-def vocabulary(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
-    """Numbers of the most frequent words of all documents, in lower case."""
+def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """(word, n) of every word of all documents, in lower case."""
     words = docs.select(text_col).mapInArrow(_counts, "word string, n long")
-    most = words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(VOCABULARY - 2).collect()
-    return {row["word"]: k for k, row in enumerate(most, start=2)}
+    return materialize(docs.sparkSession, words.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+
 
+def vocabulary(counts: DataFrame) -> tuple[dict[str, int], int]:
+    """Numbers of the most frequent words, and the occurrences of all others together."""
+    most = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - 2).collect()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return {row["word"]: k for k, row in enumerate(most, start=2)}, total - sum(row["n"] for row in most)
 
-def _numbers(text: str | None, known: dict[str, int]) -> np.ndarray:
-    """Word numbers of a text with the end mark on both sides, wide enough for every window."""
-    words = (text or "").lower().split()
+
+def _numbers(words: list[str], known: dict[str, int]) -> np.ndarray:
+    """Numbers of a text's words with the end mark on both sides, wide enough for every window."""
     inner = np.fromiter(map(known.get, words, repeat(UNKNOWN)), dtype=np.int32, count=len(words))
     return np.concatenate([np.full(SIDE, END, np.int32), inner, np.full(SIDE, END, np.int32)])
 
@@ -157,7 +174,7 @@ def _train(batches: Iterator[pa.RecordBatch], known: dict[str, int], start: Wind
 
     for batch in batches:
         for text in batch.column(0):
-            numbers = _numbers(text.as_py(), known)
+            numbers = _numbers(_words(text.as_py()), known)
             at = np.flatnonzero(random.random(len(numbers) - 2 * SIDE) < MASKED) + SIDE
             if len(at):
                 held.append((_around(numbers, at), numbers[at]))
@@ -190,8 +207,10 @@ def train(docs: DataFrame, known: dict[str, int], rounds: int = ROUNDS, text_col
 
 
 def _scored(batches: Iterator[pa.RecordBatch], known: dict[str, int], network: WindowNetwork) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    """Score rows by the network alone, and list each row's distinct words outside the vocabulary."""
+    for batch in (whole.slice(first, _ROWS) for whole in batches for first in range(0, whole.num_rows, _ROWS)):
         sums, sizes, held, owners, kept = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64), [], [], 0
+        others, times, ends = [], [], [0]
 
         def flush() -> None:
             around, words = (np.concatenate(parts) for parts in zip(*held))
@@ -200,8 +219,13 @@ def _scored(batches: Iterator[pa.RecordBatch], known: dict[str, int], network: W
             owners.clear()
 
         for row, text in enumerate(batch.column(1)):
-            numbers = _numbers(text.as_py(), known)
-            sizes[row] = len(numbers) - 2 * SIDE
+            words = _words(text.as_py())
+            numbers = _numbers(words, known)
+            sizes[row] = len(words)
+            counted = Counter(filterfalse(known.__contains__, words))
+            others.extend(counted)
+            times.extend(counted.values())
+            ends.append(len(others))
             for start in range(SIDE, len(numbers) - SIDE, _BLOCK):
                 at = np.arange(start, min(start + _BLOCK, len(numbers) - SIDE))
                 held.append((_around(numbers, at), numbers[at]))
@@ -212,7 +236,18 @@ def _scored(batches: Iterator[pa.RecordBatch], known: dict[str, int], network: W
                     kept = 0
         if held:
             flush()
-        yield pa.record_batch([batch.column(0), pa.array(sizes), pa.array(sums)], names=["id", "n_words", "log_likelihood"])
+        lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), part)
+                 for part in (pa.array(others, pa.string()), pa.array(times, pa.int64()))]
+        yield pa.record_batch([batch.column(0), pa.array(sizes), pa.array(sums), *lists],
+                              names=["id", "n_words", "log_likelihood", "others", "times"])
+
+
+def _share_sums(scored: DataFrame, counts: DataFrame, total: int) -> DataFrame:
+    """(row, shares): summed log-shares of a row's words outside the vocabulary among their ``total`` occurrences."""
+    pairs = scored.select("row", F.explode(F.arrays_zip("others", "times")).alias("pair"))
+    pairs = pairs.select("row", F.col("pair.others").alias("word"), F.col("pair.times").alias("times"))
+    share = F.ln("n") - F.lit(log(max(total, 1)))
+    return pairs.join(counts, "word").groupBy("row").agg(F.sum(F.col("times") * share).alias("shares"))
 
 
 def score_documents(spark: SparkSession, docs: DataFrame, rounds: int = ROUNDS,
@@ -223,9 +258,14 @@ def score_documents(spark: SparkSession, docs: DataFrame, rounds: int = ROUNDS,
     comparing texts of different lengths. Null and empty texts have no words, a sum of 0 and a
     null mean. Equal texts score alike. An empty table gives no rows.
     """
-    known = vocabulary(docs, text_col)
+    counts = word_counts(docs, text_col)
+    known, total = vocabulary(counts)
     network = train(docs, known, rounds, text_col)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    scored = rows.mapInArrow(partial(_scored, known=known, network=network),
-                             f"id {rows.schema['id'].dataType.simpleString()}, n_words long, log_likelihood double")
-    return scored.withColumn("per_word", F.try_divide("log_likelihood", F.when(F.col("n_words") > 0, F.col("n_words"))))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    scored = texts.mapInArrow(partial(_scored, known=known, network=network),
+                              f"id {texts.schema['id'].dataType.simpleString()}, n_words long, log_likelihood double, "
+                              "others array<string>, times array<long>")
+    scored = materialize(spark, scored.withColumn("row", F.monotonically_increasing_id()), "scored")
+    whole = scored.join(_share_sums(scored, counts, total), "row", "left").select(
+        "id", "n_words", (F.col("log_likelihood") + F.coalesce("shares", F.lit(0.0))).alias("log_likelihood"))
+    return whole.withColumn("per_word", F.try_divide("log_likelihood", F.when(F.col("n_words") > 0, F.col("n_words"))))

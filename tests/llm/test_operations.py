@@ -119,6 +119,19 @@ def test_language_model_prefers_usual_order(spark):
     assert found[299] > found[300] and found[301] is None
 
 
+def test_language_model_tells_rare_words_apart(spark, monkeypatch):
+    # Made-up words: the vocabulary takes the 2302 that occur four times, so the others are outside it.
+    often = [f"w{i}" for i in range(pseudo_likelihood.VOCABULARY - 2)] * 4
+    texts = [" ".join(often), "twin twin", "twin", "qzx", None, "qzy qzy qzx"]
+    ids = [0, 1, 1, None, 4, 5]
+    table = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    found = {(r["id"], r["n_words"]): r["log_likelihood"] for r in pseudo_likelihood.score_documents(spark, table).collect()}
+    assert len(found) == len(texts) and found[4, 0] == 0
+    # "twin" occurs three times and "qzx" twice among seven; alone in a text, the network sees them alike.
+    assert found[1, 1] - found[None, 1] == pytest.approx(np.log(3 / 2), abs=1e-4)
+    assert found[5, 3] < 3 * np.log(2 / 7)
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none = docs.limit(0)
     assert chunk_dedup.exact_duplicates(spark, none).isEmpty()
