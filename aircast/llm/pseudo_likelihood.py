@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import filterfalse, repeat
-from math import ceil, log
+from math import ceil, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,8 @@ from aircast.session import materialize
 CLASSES, MEMBERS = 48, 48
 VOCABULARY, UNKNOWN, END = CLASSES * MEMBERS, 0, 1
 SIDE, WIDTH = 2, 24
-#: Share of the words hidden for training in each round.
-MASKED, ROUNDS, STEP_SIZE, STEP_WORDS = 0.1, 2, 0.1, 2048
+#: Every word is hidden for training in one of the rounds.
+ROUNDS, STEP_SIZE, STEP_WORDS = 2, 0.1, 2048
 #: Words scored at a time, few enough for a processor's cache.
 _BLOCK = 8192
 #: Different words that a task counts before it passes its counts on.
@@ -79,17 +79,17 @@ class WindowNetwork:
         """One gradient step on hidden words and their neighbours."""
         order = np.argsort(words, kind="stable")
         around, words = around[order], words[order]
-        state, rate = self.hidden(around), STEP_SIZE
-        error = np.exp(_log_softmax(state @ self.classes))
+        state, rate = self.hidden(around), STEP_SIZE / sqrt(len(words))
+        error = _softmax(state @ self.classes)
         error[np.arange(len(words)), words // MEMBERS] -= 1
         back = error @ self.classes.T
-        self.classes -= rate * (state.T @ error) / np.sqrt(len(words))
+        self.classes -= rate * (state.T @ error)
         for group, rows in _class_runs(words):
-            error = np.exp(_log_softmax(state[rows] @ self.members[group]))
+            error = _softmax(state[rows] @ self.members[group])
             error[np.arange(len(error)), words[rows] % MEMBERS] -= 1
             back[rows] += error @ self.members[group].T
-            self.members[group] -= rate * (state[rows].T @ error) / np.sqrt(len(words))
-        back = (back * (1 - state * state))[:, :WIDTH] * (rate / np.sqrt(len(words)))
+            self.members[group] -= rate * (state[rows].T @ error)
+        back = (back * (1 - state * state))[:, :WIDTH] * rate
         for place in range(2 * SIDE):
             by_word = np.argsort(around[:, place], kind="stable")
             near = around[by_word, place]
@@ -97,9 +97,12 @@ class WindowNetwork:
             self.words[place][near[first]] -= np.add.reduceat(back[by_word], first)
 
 
-def _log_softmax(odds: np.ndarray) -> np.ndarray:
-    odds = odds - odds.max(axis=1, keepdims=True)
-    return odds - np.log(np.exp(odds).sum(axis=1, keepdims=True))
+def _softmax(odds: np.ndarray) -> np.ndarray:
+    """Softmax of each row, in place."""
+    odds -= odds.max(axis=1, keepdims=True)
+    np.exp(odds, out=odds)
+    odds /= odds.sum(axis=1, keepdims=True)
+    return odds
 
 
 def _log_share(odds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -160,10 +163,16 @@ def _around(numbers: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.stack([numbers[at + shift] for shift in range(-SIDE, SIDE + 1) if shift], axis=1)
 
 
-def _train(batches: Iterator[pa.RecordBatch], known: dict[str, int], start: WindowNetwork, seed: int) -> Iterator[pa.RecordBatch]:
-    """The network after the masked words of a task, weighted by their number."""
+def _hidden_in(turn: int, rounds: int, size: int) -> np.ndarray:
+    """Places of the words of a text of ``size`` words that a round hides; each word has one round, drawn alike every time."""
+    return np.flatnonzero(np.random.default_rng(size).integers(rounds, size=size) == turn)
+
+
+def _train(batches: Iterator[pa.RecordBatch], known: dict[str, int], start: WindowNetwork, turn: int,
+           rounds: int) -> Iterator[pa.RecordBatch]:
+    """The network after the words that a task hides in this round, weighted by their number."""
     network = WindowNetwork(*(part.copy() for part in start.parts()))
-    random, seen, held = np.random.default_rng(seed), 0, []
+    seen, held = 0, []
 
     def step() -> int:
         around, words = (np.concatenate(parts) for parts in zip(*held))
@@ -175,7 +184,7 @@ def _train(batches: Iterator[pa.RecordBatch], known: dict[str, int], start: Wind
     for batch in batches:
         for text in batch.column(0):
             numbers = _numbers(_words(text.as_py()), known)
-            at = np.flatnonzero(random.random(len(numbers) - 2 * SIDE) < MASKED) + SIDE
+            at = _hidden_in(turn, rounds, len(numbers) - 2 * SIDE) + SIDE
             if len(at):
                 held.append((_around(numbers, at), numbers[at]))
             if sum(len(words) for _, words in held) >= STEP_WORDS:
@@ -192,15 +201,15 @@ def _added(a: tuple[int, np.ndarray], b: tuple[int, np.ndarray]) -> tuple[int, n
 
 
 def train(docs: DataFrame, known: dict[str, int], rounds: int = ROUNDS, text_col: str = "text") -> WindowNetwork:
-    """Train on all documents. Sums are formed in a tree of tasks, so the driver gets a few networks only."""
+    """Train on every word of all documents, each in one round. Sums are formed in a tree of tasks, so the driver gets a few networks only."""
     network = WindowNetwork.start()
     for turn in range(rounds):
-        trained = docs.select(text_col).mapInArrow(partial(_train, known=known, start=network, seed=turn), "seen long, weights binary").rdd
+        trained = docs.select(text_col).mapInArrow(partial(_train, known=known, start=network, turn=turn, rounds=rounds), "seen long, weights binary").rdd
         sums = trained.map(lambda row: (row["seen"], np.frombuffer(row["weights"], np.float32)))
         depth = max(2, ceil(log(max(trained.getNumPartitions(), 2), 16)))
         seen, weights = sums.treeAggregate((0, np.float32(0)), _added, _added, depth)
         if not seen:
-            break
+            continue
         sizes = np.cumsum([part.size for part in network.parts()])[:-1]
         network = WindowNetwork(*(new.reshape(old.shape) for new, old in zip(np.split(weights / np.float32(seen), sizes), network.parts())))
     return network

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -119,6 +120,17 @@ def test_language_model_prefers_usual_order(spark):
     assert found[299] > found[300] and found[301] is None
 
 
+@pytest.mark.parametrize("rounds", [1, 2, 3])
+def test_language_model_learns_every_word_once(monkeypatch, rounds):
+    learned = Counter()
+    monkeypatch.setattr(pseudo_likelihood.WindowNetwork, "learn", lambda self, around, words: learned.update(words.tolist()))
+    known = {f"w{i}": i for i in range(2, 2000)}
+    texts = pa.record_batch([pa.array([" ".join(list(known)[:900]), None, " ".join(list(known)[900:]), ""])], names=["text"])
+    for turn in range(rounds):
+        list(pseudo_likelihood._train(iter([texts]), known, pseudo_likelihood.WindowNetwork.start(), turn, rounds))
+    assert learned == Counter(known.values())
+
+
 def test_language_model_tells_rare_words_apart(spark, monkeypatch):
     # Made-up words: the vocabulary takes the 2302 that occur four times, so the others are outside it.
     often = [f"w{i}" for i in range(pseudo_likelihood.VOCABULARY - 2)] * 4
