@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aircast.llm import (chunk_dedup, grid_join, importance, packing, pseudo_likelihood, simhash, token_files, toxicity,
+from aircast.llm import (alignment, chunk_dedup, grid_join, importance, language, packing, pseudo_likelihood, simhash, token_files, toxicity,
                          trie_bpe, url_filter)
 from aircast.session import work_path
 
@@ -82,3 +82,16 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every piece of every document in sequences of at most 2048 tokens."""
     pieces = packing.token_pieces(_table(spark, data_dir, "documents"), with_ids=False)
     return packing.pack(spark, pieces).withColumnRenamed("id", "doc_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document, by a model that never saw a quarter of the ids."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    predict = language.predicted_language(spark, language.fit_languages(docs.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), predict("text").alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of two tokenizers that cover the same bytes of each document, and how common their links are."""
+    return alignment.align_tokens(spark, _table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
