@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aircast.config import RECENT_WINDOW_SECONDS, TRAINING_CUTOFF, WEATHER_COLUMNS
+from aircast.config import HORIZONS, RECENT_WINDOW_SECONDS, TRAINING_CUTOFF, WEATHER_COLUMNS
 from aircast.operators import audit as AU
 from aircast.operators import coverage as CV
 from aircast.operators import features as FE
@@ -20,14 +20,15 @@ from aircast.functions.aqi import aqi_gapped as aqi_gapped_fn
 from aircast.functions.calendar import utc_date
 from aircast.plans import ingest as IN
 from aircast.plans import serving as SV
+from aircast.plans import stored_trees as SM
 from aircast.plans import training as TR
-from aircast.schemas import FEATURE_TABLE_COLUMNS, POLLUTION_CURRENT, POLLUTION_HISTORY, WEATHER_TABLE
+from aircast.schemas import FEATURE_TABLE_COLUMNS, POLLUTION_CURRENT, WEATHER_TABLE
 from aircast.sources.feature_store import FeatureTable
 from aircast.sources.weather_store import WeatherTable
 from aircast.streaming import ingest as ST
 from aircast.sources import payloads as P
 from aircast.sources.ranges import backfill_ranges as _backfill_ranges
-from aircast.sources.tables import read_table, table_path
+from aircast.sources.tables import normalise_key, read_table, table_path
 from aircast.session import materialize, path_exists, path_signature, work_path
 
 
@@ -278,10 +279,13 @@ def recompute_calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest
 
-def _quarantine_pollution(spark: SparkSession, history: DataFrame | None, current: DataFrame | None) -> None:
-    empty_h = history if history is not None else spark.createDataFrame([], POLLUTION_HISTORY)
-    empty_c = current if current is not None else spark.createDataFrame([], POLLUTION_CURRENT)
-    _write_and_scan(spark, P.pollution_quarantine(empty_h, empty_c), "quarantine_pollution")
+def _parsed_once(spark: SparkSession, landed: DataFrame, feed: str) -> DataFrame:
+    """Landed pollution rows with their payload parsed, written once; unusable ones also go to the quarantine table."""
+    status = P.pollution_status(landed)
+    kept = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
+    status = materialize(spark, status.select("series_id", "arrival_seq", "fetched_at", "parsed", "reason", kept), f"parsed_{feed}")
+    _write_and_scan(spark, P.rejected(status, feed), "quarantine_pollution")
+    return status
 
 
 def _stored_table(spark: SparkSession, data_dir: str, path: str | None, name: str) -> FeatureTable:
@@ -303,13 +307,10 @@ def backfill_history(spark: SparkSession, data_dir: str, table_path: str | None
 
     Readings are deduplicated by key before the change rate, which is
     measured between consecutive new rows as the backfill writer does. Name
-    the lasting table with ``table_path``: only the dates of new rows are
-    written again.
+    the lasting table with ``table_path``: only new rows are written to it.
     """
-    history = _history(spark, data_dir)
-    _quarantine_pollution(spark, history, None)
-    readings = R.all_readings(P.history_readings(history), P.current_readings(
-        spark.createDataFrame([], POLLUTION_CURRENT)))
+    history = P.explode_pollution(_parsed_once(spark, _history(spark, data_dir), "history"))
+    readings = R.all_readings(history, P.current_readings(spark.createDataFrame([], POLLUTION_CURRENT)))
     new = materialize(spark, IN.feature_rows(R.dedupe_readings(readings)), "backfill_rows")
     new = FE.change_rate(new.drop("aqi_change_rate"))
     new = materialize(spark, new.select(*FEATURE_TABLE_COLUMNS), "backfill_batch")
@@ -321,12 +322,11 @@ def backfill_history(spark: SparkSession, data_dir: str, table_path: str | None
 def hourly_ingest_run(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """One ingest run over all landed current polls, merged into the stored table.
 
-    Name the lasting table with ``table_path``: only the dates of new rows are written again.
+    Name the lasting table with ``table_path``: only new rows are written to it.
     """
-    current = _current(spark, data_dir)
-    _quarantine_pollution(spark, None, current)
+    current = P.first_records(_parsed_once(spark, _current(spark, data_dir), "current"))
     keep = ("arrival_seq",)
-    batch = materialize(spark, IN.feature_rows(IN.latest_per_reading_key(P.current_readings(current)), keep=keep),
+    batch = materialize(spark, IN.feature_rows(IN.latest_per_reading_key(current), keep=keep),
                         "ingest_batch")
     table = _stored_table(spark, data_dir, table_path, "features_hourly")
     table.upsert(batch, merge=lambda stored, new: IN.with_change_vs_table(
@@ -334,6 +334,18 @@ def hourly_ingest_run(spark: SparkSession, data_dir: str, table_path: str | None
     return table.read()
 
 
+def feature_store_refresh(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """The history backfill, then the current polls, into one lasting feature table.
+
+    Each run appends to the table the last one left, so a poll replaces the backfilled reading
+    of its hour, and its change is measured against the backfilled rows. A run that
+    stops midway changes nothing; call again with the same ``table_path`` to repeat it.
+    """
+    path = table_path or work_path(spark, "features_lasting")
+    backfill_history(spark, data_dir, path)
+    return hourly_ingest_run(spark, data_dir, path)
+
+
 def change_vs_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new current reading against the latest earlier stored row of its series."""
     new = IN.latest_per_reading_key(P.current_readings(_current(spark, data_dir)))
@@ -530,6 +542,104 @@ def forecast_report(spark: SparkSession, data_dir: str, as_of: int | None = None
     return _write_and_scan(spark, SV.forecast_report(forecasts, current), "forecast_report")
 
 
+def _anchors_by_site(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parsed current readings, and each series' latest live row as of its own latest reading.
+
+    Of the landed weather only payloads requested for a site's own recent days are parsed.
+    """
+    current = _parsed_current(spark, data_dir)
+    latest = materialize(spark, SV.latest_times(current), "latest_times")
+    asked = latest.select(F.col("series_id").alias("site"), utc_date(F.col("as_of") - RECENT_WINDOW_SECONDS).alias("first"),
+                          utc_date("as_of").alias("last"))
+    landed = read_table(spark, data_dir, "weather_history")
+    landed = landed.join(asked, (normalise_key(landed["series_id"]) == asked["site"]) & (landed["end_date"] >= asked["first"])
+                         & (landed["start_date"] <= asked["last"]), "left_semi")
+    weather = materialize(spark, W.weather_table(P.weather_hours(landed)), "recent_weather")
+    recent = SV.recent_window_by_site(IN.latest_per_reading_key(current), weather, latest)
+    return current, materialize(spark, SV.anchor_rows(SV.live_features(recent)), "anchors")
+
+
+def _anchors_with_models(anchors: DataFrame, models: DataFrame) -> DataFrame:
+    """Each anchor row once per horizon, with the version and the artifact that the horizon serves, if any."""
+    each = anchors.withColumn("horizon", F.explode(F.array(*map(F.lit, HORIZONS)))).withColumnRenamed("event_time", "anchor_time")
+    return each.join(models.select("horizon", "version", "artifact_path"), "horizon", "left")
+
+
+def forecast_report_pinned(spark: SparkSession, data_dir: str, pins: dict[int, int] | None = None) -> DataFrame:
+    """The serving report with each forecast day's model loaded from the registry's stored trees.
+
+    Every site is served as of its own latest reading, also one that fell silent. ``pins`` names
+    versions by horizon, others serve their latest. By default the second day is pinned
+    to its oldest usable version, which shows the effect of a roll-back. A pin
+    changes only its own day, the worst day and the alert.
+    """
+    if pins is None:
+        usable = read_table(spark, data_dir, "model_registry").where("artifact_path IS NOT NULL AND horizon = 2")
+        oldest = usable.agg(F.min("version")).first()[0]
+        pins = {} if oldest is None else {2: oldest}
+    current, anchors = _anchors_by_site(spark, data_dir)
+    models = TR.select_models(read_table(spark, data_dir, "model_registry"), pins)
+    keep = ["series_id", "anchor_time", "horizon", "version"]
+    scored = SM.score_stored(_anchors_with_models(anchors, models), models, read_table(spark, data_dir, "model_trees"), keep)
+    forecasts = materialize(spark, scored.withColumn("predicted_aqi", F.bround("predicted", 0).cast("int")), "forecasts")
+    report = SV.forecast_report(forecasts, SV.current_conditions(current))
+    versions = forecasts.groupBy("series_id").pivot("horizon", list(HORIZONS)).agg(F.first("version"))
+    report = report.join(versions, "series_id").select(*(
+        F.col(str(name)).alias(f"day{name}_version") if name in HORIZONS else F.col(name) for name in SV.PINNED_COLUMNS))
+    return _write_and_scan(spark, report, "forecast_report_pinned")
+
+
+def forecast_explanation(spark: SparkSession, data_dir: str, pins: dict[int, int] | None = None) -> DataFrame:
+    """How much every model input raises or lowers each site's forecasts, in AQI points.
+
+    The contributions and the base value add up to the unrounded forecast.
+    """
+    models = TR.select_models(read_table(spark, data_dir, "model_registry"), pins)
+    rows = _anchors_with_models(_anchors_by_site(spark, data_dir)[1], models)
+    told = SM.explain_stored(rows, models, read_table(spark, data_dir, "model_trees"), ["series_id", "horizon", "anchor_time", "version"])
+    return told.select("series_id", "horizon", "input", "anchor_time", "version", "input_value", "contribution", "base_value")
+
+
+def _backtest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and outcome of every past hour and horizon, by the version that was serving then."""
+    stored = materialize(spark, feature_store_refresh(spark, data_dir), "refreshed")
+    registry = read_table(spark, data_dir, "model_registry")
+    rows = materialize(spark, FE.training_set(stored, _weather(spark, data_dir)), "backtest_rows")
+    served = TR.with_serving_version(rows, registry)
+    actual = F.get(F.array(*(f"future_aqi_day{h}" for h in HORIZONS)), F.col("horizon") - 1)
+    served = materialize(spark, served.withColumn("actual", actual), "backtest_served")
+    return SM.score_stored(served, registry, read_table(spark, data_dir, "model_trees"),
+                           ["series_id", "timestamp", "horizon", "version", "actual"])
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every registered version did on the hours that it served, beside its holdout error.
+
+    A large gap to ``holdout_rmse`` shows a version that did not hold up in service.
+    """
+    found = TR.error_metrics(_backtest_errors(spark, data_dir), "horizon", "version")
+    listed = read_table(spark, data_dir, "model_registry").select("horizon", "version", F.col("metrics.rmse").alias("holdout_rmse"))
+    return found.join(listed, ["horizon", "version"]).select(
+        "horizon", "version", F.col("rows").alias("forecasts"), "rmse", "mae", "r2", "holdout_rmse")
+
+
+def publish_and_serve(spark: SparkSession, data_dir: str, registry_path: str | None = None,
+                      models_root: str | None = None) -> DataFrame:
+    """The daily cycle: train and publish three models, then serve every site from what was published.
+
+    Serving runs in a session of its own that knows only the registry and the saved models.
+    With a lasting ``registry_path`` every call publishes and serves the next version.
+    """
+    path = registry_path or work_path(spark, "model_registry")
+    daily_training(spark, data_dir, path, models_root)
+    serving = spark.newSession()
+    chosen = TR.select_models(TR.registered(serving, path))
+    models = TR.load_models(serving, chosen, models_root or "")
+    forecasts = SV.forecast_latest(_anchors_by_site(serving, data_dir)[1], models)
+    served = forecasts.join(chosen.select("horizon", "version"), "horizon")
+    return _write_and_scan(spark, served.select("series_id", "horizon", "anchor_time", "version", "predicted_aqi", "category"), "forecasts")
+
+
 # ---------------------------------------------------------------- streaming
 
 def _landed(data_dir: str, name: str) -> str:

@@ -72,6 +72,8 @@ def with_change_vs_table(stored: DataFrame, new: DataFrame, chunk_rows: int | No
     context = (recent.join(new.select(*STORE_KEY), STORE_KEY, "left_anti")
                .withColumn("_new", F.lit(False)))
     both = context.unionByName(new.select(*STORE_KEY, "aqi").withColumn("_new", F.lit(True)))
+    # Written once, as numbering and windowing the rows each read them.
+    both = materialize(new.sparkSession, both, "change_context")
     prev = row_window(both, "series_id", "timestamp",
                       lambda w: {"_prev": F.lag("aqi", 1).over(w), "_prev_ts": F.lag("timestamp", 1).over(w)},
                       behind=1, chunk_rows=chunk_rows)

@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aircast.config import (
@@ -30,6 +30,7 @@ from aircast.config import (
     HORIZONS,
     MODEL_NAME_PREFIX,
 )
+from aircast.functions.calendar import utc_date
 from aircast.schemas import MODEL_REGISTRY
 from aircast.session import checkpoint_root, list_names, read_lines, write_new_text
 
@@ -156,20 +157,50 @@ def score_holdout(models: list[HorizonModel], test_rows: DataFrame) -> DataFrame
     return out
 
 
-def holdout_metrics(spark: SparkSession, scored: DataFrame) -> DataFrame:
-    """RMSE, MAE and R-squared per horizon; R-squared NULL when the actuals are constant."""
+def error_metrics(scored: DataFrame, *keys: str) -> DataFrame:
+    """Number of rows, RMSE, MAE and R-squared per key; R-squared is NULL when the actuals are constant."""
     err = F.col("actual") - F.col("predicted")
-    agg = scored.groupBy("horizon").agg(
-        F.count(F.lit(1)).alias("test_rows"),
+    agg = scored.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.abs(err)).alias("mae"),
         F.sum(err * err).alias("_sse"),
         F.var_pop("actual").alias("_var"),
     )
-    r2 = F.when(F.col("_var") > 0, 1 - F.col("_sse") / (F.col("_var") * F.col("test_rows")))
+    r2 = F.when(F.col("_var") > 0, 1 - F.col("_sse") / (F.col("_var") * F.col("rows")))
+    return agg.select(*keys, "rows", "rmse", "mae", r2.alias("r2"))
+
+
+def holdout_metrics(spark: SparkSession, scored: DataFrame) -> DataFrame:
+    """Test rows, RMSE, MAE and R-squared of each horizon."""
     horizons = spark.createDataFrame([(h,) for h in HORIZONS], "horizon int")
-    out = horizons.join(agg.select("horizon", "test_rows", "rmse", "mae", r2.alias("r2")), "horizon", "left")
-    return out.select("horizon", F.coalesce("test_rows", F.lit(0)).cast("long").alias("test_rows"), "rmse", "mae", "r2")
+    out = horizons.join(error_metrics(scored, "horizon"), "horizon", "left")
+    return out.select("horizon", F.coalesce("rows", F.lit(0)).cast("long").alias("test_rows"), "rmse", "mae", "r2")
+
+
+def serving_spans(registry: DataFrame, until: Column) -> DataFrame:
+    """(horizon, day, since, before, version, artifact_path): which version served when, split by UTC day up to ``until``.
+
+    From a usable version's registration on, the greatest version registered so far serves.
+    ``before`` is NULL for the versions that serve last.
+    """
+    usable = registry.where(F.col("artifact_path").isNotNull()).groupBy("horizon", "registered_at").agg(F.max_by(
+        F.struct("version", "artifact_path"), "version").alias("model"))
+    order = Window.partitionBy("horizon").orderBy("registered_at")
+    spans = usable.select("horizon", F.col("registered_at").alias("since"), F.lead("registered_at").over(order).alias("before"),
+                          F.max("model").over(order).alias("model")).select("*", "model.*").drop("model")
+    first, last = (utc_date(F.unix_seconds(t)) for t in (F.col("since"), F.least("before", until)))
+    return spans.where(F.col("since") <= until).select("*", F.explode(F.sequence(first, last)).alias("day"))
+
+
+def with_serving_version(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each row once per horizon that had a usable version at its ``event_time``, with that ``version`` and its artifact."""
+    last = rows.agg(F.max("event_time")).first()[0]
+    spans = serving_spans(registry, F.lit(last).cast("timestamp"))
+    each = rows.withColumn("day", utc_date(F.unix_seconds("event_time"))).withColumn("horizon", F.explode(F.array(*map(F.lit, HORIZONS))))
+    served = each.join(spans, ["horizon", "day"]).where((F.col("event_time") >= F.col("since"))
+                                                        & (F.col("before").isNull() | (F.col("event_time") < F.col("before"))))
+    return served.drop("day", "since", "before")
 
 
 def registry_entries(spark: SparkSession, models: list[HorizonModel], metrics: DataFrame,

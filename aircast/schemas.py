@@ -64,6 +64,20 @@ MODEL_REGISTRY = T.StructType([
     T.StructField("description", T.StringType()),
 ])
 
+# Stored models as regression trees: the root is the first node, a leaf has only a value.
+MODEL_TREES = T.StructType([
+    T.StructField("artifact_path", T.StringType()),
+    T.StructField("tree", T.IntegerType()),
+    T.StructField("nodes", T.ArrayType(T.StructType([
+        T.StructField("feature", T.IntegerType()),
+        T.StructField("threshold", T.DoubleType()),
+        T.StructField("left", T.IntegerType()),
+        T.StructField("right", T.IntegerType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("rows", T.LongType()),
+    ]))),
+])
+
 # The stored hourly feature table, keyed by (series_id, timestamp).
 AQI_FEATURES = T.StructType(
     [T.StructField("series_id", T.StringType()),
@@ -110,5 +124,6 @@ TABLE_SCHEMAS = {
     "weather_history": WEATHER_HISTORY,
     "monitor_sites": MONITOR_SITES,
     "model_registry": MODEL_REGISTRY,
+    "model_trees": MODEL_TREES,
     "aqi_features": AQI_FEATURES,
 }

@@ -92,9 +92,13 @@ def history_readings(pollution_history: DataFrame) -> DataFrame:
 
 def current_readings(pollution_current: DataFrame) -> DataFrame:
     """Record 0 of every usable current-conditions payload (copies kept)."""
-    status = pollution_status(pollution_current).where(F.col("reason").isNull())
+    return first_records(pollution_status(pollution_current))
+
+
+def first_records(status: DataFrame) -> DataFrame:
+    """Record 0 of the usable rows of ``pollution_status``."""
     rec = F.get(F.col("parsed")["list"], 0)
-    return status.where(rec["dt"].isNotNull()).select(
+    return status.where(F.col("reason").isNull()).where(rec["dt"].isNotNull()).select(
         "series_id", "arrival_seq", "fetched_at",
         rec["dt"].alias("dt"),
         *[nan_to_null(rec["components"][p]).alias(p) for p in POLLUTANTS],
@@ -113,13 +117,16 @@ def parse_current_readings(pollution_current: DataFrame) -> DataFrame:
 
 def pollution_quarantine(pollution_history: DataFrame, pollution_current: DataFrame) -> DataFrame:
     """Landed pollution payloads that give no reading, with their reason."""
-    def bad(df: DataFrame, feed: str) -> DataFrame:
-        return (pollution_status(df.select("series_id", "arrival_seq", "payload"))
-                .where(F.col("reason").isNotNull())
-                .select(F.lit(feed).alias("feed"), "arrival_seq", "series_id", "reason",
-                        F.length("payload").cast("int").alias("payload_chars")))
-    return bad(pollution_history, "history").unionByName(bad(pollution_current, "current")) \
-        .dropDuplicates(["feed", "arrival_seq"])
+    return (rejected(pollution_status(pollution_history.select("series_id", "arrival_seq", "payload")), "history")
+            .unionByName(rejected(pollution_status(pollution_current.select("series_id", "arrival_seq", "payload")), "current")))
+
+
+def rejected(status: DataFrame, feed: str) -> DataFrame:
+    """The unusable rows of ``pollution_status``, each landed row once."""
+    return (status.where(F.col("reason").isNotNull())
+            .select(F.lit(feed).alias("feed"), "arrival_seq", "series_id", "reason",
+                    F.length("payload").cast("int").alias("payload_chars"))
+            .dropDuplicates(["feed", "arrival_seq"]))
 
 
 def weather_status(df: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """The keyed hourly weather table on Parquet, merged by arrival order.
 
-Rows keep the ``arrival_seq`` and ``idx`` they came from, so batches can be
-merged in any order: for each (series_id, event_time) the row from the
-greatest (arrival_seq, idx) seen so far wins. Only dates touched by a batch
-are written anew, and a merge takes effect in one step.
+Every batch is appended as a run of its own. Rows keep the ``arrival_seq`` and ``idx`` they came
+from, and for each (series_id, event_time) the row with the greatest of them counts, so batches
+may come in any order.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from aircast.config import WEATHER_COLUMNS
 from aircast.functions.calendar import utc_date
 from aircast.operators.readings import latest_per_key
 from aircast.schemas import WEATHER_TABLE
-from aircast.sources.versions import PARTITION, DatedVersions
+from aircast.sources.runs import DATE, append_run, finished_runs, read_runs
 
 KEY = ["series_id", "event_time"]
 STORED = T.StructType([*WEATHER_TABLE.fields, T.StructField("arrival_seq", T.LongType()),
@@ -26,18 +25,17 @@ STORED = T.StructType([*WEATHER_TABLE.fields, T.StructField("arrival_seq", T.Lon
 class WeatherTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
-        self._rows = DatedVersions(spark, path, STORED, KEY)
+        self.path = path.rstrip("/")
 
     def exists(self) -> bool:
-        return self._rows.exists()
+        return bool(finished_runs(self.spark, self.path))
 
     def read(self) -> DataFrame:
-        return self._rows.read().select(*KEY, *WEATHER_COLUMNS)
+        """One row per (series_id, event_time). Filters on ``event_date`` reach the scan."""
+        rows = read_runs(self.spark, self.path, STORED).select(DATE, *STORED.names)
+        return latest_per_key(rows, [DATE, *KEY], ["arrival_seq", "idx"]).select(*KEY, *WEATHER_COLUMNS)
 
     def upsert(self, hours: DataFrame) -> None:
         """Merge parsed weather hours (with arrival_seq and idx) into the table; a missing table starts empty."""
-        date = utc_date(F.unix_seconds("event_time"))
-        dates = [r[0] for r in hours.select(date).distinct().collect()]
-        both = self._rows.read(dates).select(*STORED.names).unionByName(hours.select(*STORED.names))
-        self._rows.commit(latest_per_key(both, KEY, ["arrival_seq", "idx"]).withColumn(PARTITION, date))
+        rows = latest_per_key(hours.select(*STORED.names), KEY, ["arrival_seq", "idx"])
+        append_run(rows.withColumn(DATE, utc_date(F.unix_seconds("event_time"))), self.path)

@@ -156,34 +156,39 @@ def test_previous_existing_looks_past_days_that_came_later(spark):
         asked, [5, 3000 * day + 198 * 3600, None, None, 7]))
 
 
-def test_create_replaces_and_a_stopped_upsert_changes_nothing(spark, monkeypatch):
-    table = FeatureTable(spark, work_path(spark, "test_versions"))
-    assert table.read().count() == 0
+def test_a_stopped_run_changes_nothing_and_can_be_repeated(spark):
+    table = FeatureTable(spark, work_path(spark, "test_runs"))
+    assert not table.exists() and table.read().count() == 0
     one = smoke_rows(spark).limit(1)
     table.upsert(one, merge=IN.with_change_vs_table)
-    assert table.read().count() == 1
-    table.create(smoke_rows(spark))
-
-    def stop(*_):
-        raise OSError("stopped before the new version is named")
-
     before = rows(table.read())
-    with monkeypatch.context() as patched:
-        patched.setattr("aircast.sources.versions.write_new_text", stop)
-        with pytest.raises(OSError):
-            table.upsert(one.withColumn("aqi", F.lit(1)))
+    later = smoke_rows(spark).withColumn("aqi", F.lit(1))
+    with pytest.raises(Exception, match="stopped midway"):
+        table.upsert(later.repartition(5, "timestamp").withColumn(
+            "hour", F.when(F.col("timestamp") == 1700000005, F.raise_error(F.lit("stopped midway")).cast("int")).otherwise(F.col("hour"))))
     assert rows(table.read()) == before
-    table.create(one)
-    assert table.read().count() == 1
+    table.upsert(later)
+    assert rows(table.read()) == rows(later)
+    with pytest.raises(FileExistsError):
+        table.create(one)
 
 
 def test_scheduled_runs_continue_a_lasting_table(spark, sf0001):
     path = work_path(spark, "test_lasting")
     once = rows(jobs.hourly_ingest_run(spark, sf0001, path))
-    held = FeatureTable(spark, path)._rows._held()
     assert rows(jobs.hourly_ingest_run(spark, sf0001, path)) == once
-    again = FeatureTable(spark, path)._rows._held()
-    polled = {str(r[0]) for r in P.current_readings(read_table(spark, sf0001, "pollution_current"))
-              .select(utc_date("dt")).distinct().collect()}
-    changed = {date.partition("=")[2] for date in again if again[date] != held[date]}
-    assert changed == polled and len(changed) < len(again)
+    runs = spark.read.parquet(path)
+    polled = P.current_readings(read_table(spark, sf0001, "pollution_current")).select(utc_date("dt")).distinct().collect()
+    # The first run holds the stored rows; each later one appends only what was polled.
+    assert {r[0] for r in runs.where("run = 3").select("event_date").distinct().collect()} == {r[0] for r in polled}
+    assert runs.where("run = 1").count() == read_table(spark, sf0001, "aqi_features").count()
+
+
+def test_refresh_equals_both_runs_in_turn_and_repeats_without_change(spark, sf0001):
+    path = work_path(spark, "test_refresh")
+    refreshed = rows(jobs.feature_store_refresh(spark, sf0001, path))
+    assert rows(jobs.hourly_ingest_run(spark, sf0001, path)) == refreshed
+    # The same by joins over whole tables: history first, then polls measured against what it left.
+    filled = spark.createDataFrame(jobs.backfill_history(spark, sf0001).collect(), AQI_FEATURES)
+    polls = IN.feature_rows(IN.latest_per_reading_key(P.current_readings(read_table(spark, sf0001, "pollution_current"))))
+    assert rows(IN.merge_batch(filled, polls)) == refreshed
