@@ -88,21 +88,25 @@ def test_the_greatest_version_registered_so_far_serves(spark):
     assert TR.with_serving_version(spark.createDataFrame([], "event_time timestamp"), registry).isEmpty()
 
 
-def test_a_pin_changes_only_its_own_day(spark, sf0001):
+@pytest.fixture(scope="module")
+def report(spark, sf0001):
+    return {r["series_id"]: r.asDict() for r in jobs.forecast_report_pinned(spark, sf0001, {}).collect()}
+
+
+def test_a_pin_changes_only_its_own_day(spark, sf0001, report):
     usable = read_table(spark, sf0001, "model_registry").where("artifact_path IS NOT NULL AND horizon = 3").agg(F.min("version")).first()[0]
-    free, pinned = ({r["series_id"]: r.asDict() for r in jobs.forecast_report_pinned(spark, sf0001, pins).collect()} for pins in ({}, {3: usable, 1: -1}))
-    assert free.keys() == pinned.keys() and free
-    for series, row in free.items():
+    pinned = {r["series_id"]: r.asDict() for r in jobs.forecast_report_pinned(spark, sf0001, {3: usable, 1: -1}).collect()}
+    assert report.keys() == pinned.keys() and report
+    for series, row in report.items():
         other = pinned[series]
         assert other["day3_version"] == usable and other["day1_version"] is other["day1_aqi"] is other["worst_aqi"] is other["alert_level"] is None
         same = [c for c in row if not c.startswith(("day1", "day3", "worst", "alert"))]
         assert [row[c] for c in same] == [other[c] for c in same]
 
 
-def test_explanations_add_up_to_the_reported_forecasts(spark, sf0001):
+def test_explanations_add_up_to_the_reported_forecasts(spark, sf0001, report):
     told = jobs.forecast_explanation(spark, sf0001).groupBy("series_id", "horizon").agg(
         F.bround(F.sum("contribution") + F.first("base_value")).cast("int").alias("aqi")).collect()
-    report = {r["series_id"]: r for r in jobs.forecast_report_pinned(spark, sf0001, {}).collect()}
     assert {(r["series_id"], r["horizon"]): r["aqi"] for r in told} == {
         (s, h): r[f"day{h}_aqi"] for s, r in report.items() for h in HORIZONS if r[f"day{h}_aqi"] is not None}
 
