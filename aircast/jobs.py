@@ -24,12 +24,13 @@ from aircast.plans import stored_trees as SM
 from aircast.plans import training as TR
 from aircast.schemas import FEATURE_TABLE_COLUMNS, POLLUTION_CURRENT, WEATHER_TABLE
 from aircast.sources.feature_store import FeatureTable
+from aircast.sources.runs import finished_runs, next_run
 from aircast.sources.weather_store import WeatherTable
 from aircast.streaming import ingest as ST
 from aircast.sources import payloads as P
 from aircast.sources.ranges import backfill_ranges as _backfill_ranges
 from aircast.sources.tables import normalise_key, read_table, table_path
-from aircast.session import materialize, path_exists, path_signature, work_path
+from aircast.session import checkpoint_root, materialize, path_exists, path_signature, work_path
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,34 +354,43 @@ def change_vs_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return IN.change_vs_stored(_features(spark, data_dir), new)
 
 
-def _replay(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The change log of the replayed hourly runs, written by landing day, and the final table."""
-    current = P.current_readings(_current(spark, data_dir))
-    log, _ = IN.replay_batches(_features(spark, data_dir), current, IN.landing_hour("arrival_seq"))
-    path = work_path(spark, "features_replay_log")
-    (log.withColumn("landing_day", F.floor(F.col("batch") / 24).cast("long"))
-     .repartitionByRange("landing_day", "series_id", "timestamp")
-     .write.partitionBy("landing_day").parquet(path))
-    log = spark.read.parquet(path)
-    return log, IN.final_table(_features(spark, data_dir).dropDuplicates(IN.STORE_KEY), log)
+def _replay_log(spark: SparkSession, data_dir: str, log_root: str | None = None) -> DataFrame:
+    """The change log of the replayed hourly runs, split by landing day.
 
-
-def hourly_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    It is written once per state of the landed polls and the stored table, in a folder under ``log_root`` named
+    after them, and read from there afterwards. Without ``log_root`` it lasts as long as the checkpoint folder.
+    """
+    inputs = [path_signature(spark, table_path(data_dir, t)) for t in ("pollution_current", "aqi_features")]
+    root = f"{(log_root or checkpoint_root(spark) + '/aircast/replay_log').rstrip('/')}/{TR.fingerprint(inputs)}"
+    written = finished_runs(spark, root)
+    if not written:
+        current = P.current_readings(_current(spark, data_dir))
+        log, _ = IN.replay_batches(_features(spark, data_dir), current, IN.landing_hour("arrival_seq"))
+        written = [next_run(spark, root)]
+        (log.withColumn("landing_day", F.floor(F.col("batch") / 24).cast("long"))
+         .repartitionByRange("landing_day", "series_id", "timestamp")
+         .write.partitionBy("landing_day").parquet(written[0]))
+    return spark.read.parquet(written[0])
+
+
+def hourly_run_replay(spark: SparkSession, data_dir: str, log_root: str | None = None) -> DataFrame:
     """Replay the hourly run once per landing hour, each merging into the previous table.
 
     Every batch's writes land in a change log, so the table after any batch is
     the log up to it (``replay_table_as_of``). Replaying later batches on that
     table gives the same final table.
     """
-    return _new_table(spark, _replay(spark, data_dir)[1], "features_replay")
+    stored = _features(spark, data_dir).dropDuplicates(IN.STORE_KEY)
+    return _new_table(spark, IN.final_table(stored, _replay_log(spark, data_dir, log_root)), "features_replay")
 
 
-def replay_table_as_of(spark: SparkSession, data_dir: str, batch: int | None = None) -> DataFrame:
+def replay_table_as_of(spark: SparkSession, data_dir: str, batch: int | None = None, log_root: str | None = None) -> DataFrame:
     """The feature table right after one replayed landing hour, to audit it or resume from there.
 
     ``batch`` counts hours since 1970; the default is the middle one of the hours in which polls landed.
+    The answer comes from the log of an earlier replay of the same inputs if there is one.
     """
-    log, _ = _replay(spark, data_dir)
+    log = _replay_log(spark, data_dir, log_root)
     if batch is None:
         hours = _current(spark, data_dir).select(IN.landing_hour("arrival_seq").alias("hour")).distinct()
         batch = hours.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hour)")).first()[0]
@@ -677,18 +687,24 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def weather_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream landed weather payloads into the keyed hourly weather table."""
-    root = work_path(spark, "weather_stream")
+def weather_ingest_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream landed weather payloads into the keyed hourly weather table.
+
+    ``root`` holds the table and the checkpoint; name the same one again to go on after a stop.
+    """
+    root = root or work_path(spark, "weather_stream")
     table = WeatherTable(spark, f"{root}/table")
     ST.weather_ingest_stream(spark, _landed(data_dir, "weather_history"), table, f"{root}/checkpoint",
                              f"{root}/quarantine")
     return table.read()
 
 
-def streaming_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continuously updated latest reading, AQI and category per series from the poll stream."""
-    root = work_path(spark, "status_stream")
+def streaming_latest_status(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Continuously updated latest reading, AQI and category per series from the poll stream.
+
+    ``root`` holds the status table and the checkpoint; name the same one again to go on after a stop.
+    """
+    root = root or work_path(spark, "status_stream")
     ST.latest_status_stream(spark, _landed(data_dir, "pollution_current"), f"{root}/status", f"{root}/checkpoint")
     return ST.read_latest_version(spark, f"{root}/status")
 

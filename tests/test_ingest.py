@@ -192,3 +192,11 @@ def test_refresh_equals_both_runs_in_turn_and_repeats_without_change(spark, sf00
     filled = spark.createDataFrame(jobs.backfill_history(spark, sf0001).collect(), AQI_FEATURES)
     polls = IN.feature_rows(IN.latest_per_reading_key(P.current_readings(read_table(spark, sf0001, "pollution_current"))))
     assert rows(IN.merge_batch(filled, polls)) == refreshed
+
+
+def test_table_as_of_a_batch_comes_from_the_kept_log(spark, sf0001, monkeypatch):
+    root = work_path(spark, "test_replay_log")
+    final = rows(jobs.hourly_run_replay(spark, sf0001, root))
+    monkeypatch.setattr(IN, "replay_batches", None)
+    assert rows(jobs.replay_table_as_of(spark, sf0001, 10**9, root)) == final
+    assert rows(jobs.replay_table_as_of(spark, sf0001, 0, root)) == rows(read_table(spark, sf0001, "aqi_features").select(*FEATURE_TABLE_COLUMNS))

@@ -71,6 +71,15 @@ def test_latest_status_stream_never_replaced_by_late_poll(spark, sf0001):
     assert got == rows(jobs.current_conditions(spark, sf0001))
 
 
+def test_streams_go_on_in_their_folder(spark, sf0001):
+    for job in (jobs.weather_ingest_stream, jobs.streaming_latest_status):
+        root = work_path(spark, "test_lasting_stream")
+        once = rows(job(spark, sf0001, root))
+        assert once and rows(job(spark, sf0001, root)) == once
+        # The second call found nothing new to read.
+        assert len(spark.read.text(f"{root}/checkpoint/offsets").select("_metadata.file_name").distinct().collect()) == 1
+
+
 def test_old_poll_landing_again_keeps_the_newer_reading(spark):
     """Made-up polls: a copy of the first lands after the second, which corrected it."""
     def poll(seq, pm):
