@@ -99,14 +99,14 @@ def judge_urls(pages: DataFrame, model: PipelineModel, rules: list[tuple[str, st
                id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """(id, host, path, rule, verdict) of every row of ``pages``: ``allow`` or ``block``.
 
-    The longest matching rule decides; without one the model does. A url that is null or has
-    no ``://`` has an empty host and path, and is allowed, as nothing speaks against it.
-    Repeated rows are judged alike. An empty table gives no rows.
+    The longest matching rule decides; without one the model does, also for urls without a host.
+    A url that is null or has no ``://`` has an empty host and path, which the model judges like
+    any other. Repeated rows are judged alike. An empty table gives no rows.
     """
     parts = pages.select(F.col(id_col).alias("id"), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
     parts = parts.select("id", F.coalesce("host", F.lit("")).alias("host"), F.coalesce("path", F.lit("")).alias("path"))
     judged = model.transform(parts.withColumn("url_ngrams", _ngrams(F.col("host"), F.col("path"))))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    unwanted = (F.col("url_unwanted") == 1) & (F.col("host") != "")
+    unwanted = F.col("url_unwanted") == 1
     return judged.select("id", "host", "path", rule.alias("rule"),
                          F.coalesce(verdict, F.when(unwanted, "block").otherwise("allow")).alias("verdict"))

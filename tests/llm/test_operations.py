@@ -100,6 +100,15 @@ def test_url_rules_and_model(spark):
     assert [r["rule"] for r in rows] == [None, None, "example.com/en/", "www.example.com/en/", "net/fr/", None, None]
 
 
+def test_the_model_judges_urls_without_a_host(spark):
+    # Learned from made-up paths alone, so only the path can tell.
+    labelled = spark.createDataFrame([(f"file:///{word}/{k}", int(word == "casino")) for word in ("casino", "garden") for k in "abcdef"], "url string, label int")
+    pages = spark.createDataFrame([(1, "file:///casino"), (2, "file:///garden")], "page_id int, url string")
+    found = url_filter.judge_urls(pages, url_filter.fit_url_model(labelled))
+    assert [r["verdict"] for r in sorted(found.collect())] == ["block", "allow"]
+    assert url_filter.judge_urls(pages.limit(0), url_filter.fit_url_model(labelled)).isEmpty()
+
+
 def test_classifiers_learn_labels(spark):
     # Made-up texts: every fourth one insults, every fifth one is junk.
     texts = [(i, "the calm river ran on " * 5 + ("you idiot " if i % 4 == 0 else "") + ("### $$$ " * 60 if i % 5 == 0 else ""),
