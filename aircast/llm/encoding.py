@@ -20,6 +20,8 @@ _CLOSING = ".,;:!?\"')]}|*%$#&"
 CACHE_SEGMENTS = 600_000
 BATCH_CHARS = 2_000_000
 _JOINED = 5_000
+#: Stands in for a text's first segment, which no space precedes, while the others are looked up.
+_SAMPLE = "a"
 
 
 def default_tokenizer() -> str:
@@ -53,29 +55,21 @@ class SegmentEncoder:
         yield from self._encode_batch(held)
 
     def _encode_batch(self, texts: list[str]) -> Iterator[bytes]:
-        known = self._later.get
-        found, missing = [], set()
-        for text in texts:
-            segments = text.split(" ")
-            first = segments[0]
-            segments[0] = ""
+        split = [text.split(" ") for text in texts]
+        openings = [segments[0] for segments in split]
+        for segments in split:
+            segments[0] = _SAMPLE
+        self._learn(set().union(*split).difference(self._later))
+        known = self._later.__getitem__
+        for text, opening, segments in zip(texts, openings, split):
             ids = list(map(known, segments))
-            gaps = [i for i, one in enumerate(ids) if one is None]
-            words = [segments[i] for i in gaps]
-            missing.update(words)
-            found.append((first, ids, gaps, words))
-        self._learn(missing)
-        later = self._later
-        for text, (first, ids, gaps, words) in zip(texts, found):
-            for i, word in zip(gaps, words):
-                ids[i] = later[word]
-            ids[0] = b""
-            if None in ids or not first or first[-1].isspace():
+            if None in ids or not opening or opening[-1].isspace():
                 yield self._irregular(text)
             else:
-                yield self._opening(first) + b"".join(ids)
-        if len(later) > CACHE_SEGMENTS:
-            self._later = dict(islice(later.items(), CACHE_SEGMENTS // 2))
+                ids[0] = self._opening(opening)
+                yield b"".join(ids)
+        if len(self._later) > CACHE_SEGMENTS:
+            self._later = dict(islice(self._later.items(), CACHE_SEGMENTS // 2))
         if len(self._first) > CACHE_SEGMENTS // 8:
             self._first.clear()
 
@@ -100,8 +94,9 @@ class SegmentEncoder:
         cut there, and is marked None. Closing punctuation after a letter is a word of its
         own, so what stands before it is looked up by itself.
         """
-        later, stems, parts = self._later, set(), []
-        for segment in segments:
+        later, parts = self._later, []
+        stems = set(filter(str.isalpha, segments))
+        for segment in segments - stems:
             if not segment or segment[0].isspace() or segment[-1].isspace():
                 later[segment] = None
                 continue
@@ -136,19 +131,28 @@ class LibraryEncoding:
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of each text, as bytes."""
+        for first in range(0, len(texts), _JOINED):
+            yield from self._together(texts[first:first + _JOINED])
+
+    def _together(self, texts: list[str]) -> Iterator[bytes]:
         """Texts with one space, at their start, go through the library as one text.
 
         Only a token that starts such a text starts with a space, which shows where to cut.
+        Texts that hold any other one are halved until it is alone.
         """
-        joined = [t for t in texts if t.startswith(" ") and t.count(" ") == 1 and not any(a in t for a in self._added)]
-        known: dict[str, bytes] = {}
-        for first in range(0, len(joined), _JOINED):
-            part = joined[first:first + _JOINED]
-            ids = np.array(self._ids("".join(part)), dtype="<u4")
+        whole = "".join(texts)
+        if whole.count(" ") == len(texts) and all(t[:1] == " " for t in texts) and not any(a in whole for a in self._added):
+            ids = np.array(self._ids(whole), dtype="<u4")
             starts = (np.flatnonzero(self._spaced[ids]) * 4).tolist()
             raw = ids.tobytes()
-            known.update(zip(part, (raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)]))))
-        return (known[t] if t in known else np.array(self._ids(t), dtype="<u4").tobytes() for t in texts)
+            yield from map(raw.__getitem__, map(slice, starts, [*starts[1:], len(raw)]))
+        elif len(texts) == 1:
+            yield np.array(self._ids(whole), dtype="<u4").tobytes()
+        else:
+            half = len(texts) // 2
+            yield from self._together(texts[:half])
+            yield from self._together(texts[half:])
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
