@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import filterfalse, repeat
-from math import ceil, log, sqrt
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +31,12 @@ CLASSES, MEMBERS = 48, 48
 VOCABULARY, UNKNOWN, END = CLASSES * MEMBERS, 0, 1
 SIDE, WIDTH = 2, 24
 #: Every word is hidden for training in one of the rounds.
-ROUNDS, STEP_SIZE, STEP_WORDS = 2, 0.1, 2048
+ROUNDS, STEP_WORDS, FEW_WORDS = 2, 8192, 20
 #: Words scored at a time, few enough for a processor's cache.
 _BLOCK = 8192
 #: Different words that a task counts before it passes its counts on.
 _COUNTED = 200_000
-#: Rows whose words outside the vocabulary a task holds at once.
+#: Rows whose words a task holds at once.
 _ROWS = 1000
 
 
@@ -49,25 +49,32 @@ class WindowNetwork:
     members: np.ndarray   # (CLASSES, WIDTH + 1, MEMBERS)
 
     @classmethod
-    def start(cls, seed: int = 0) -> WindowNetwork:
+    def start(cls, occurrences: np.ndarray, seed: int = 0) -> WindowNetwork:
+        """A network that knows how often each word occurs, and nothing yet of its neighbours."""
         random = np.random.default_rng(seed)
-        return cls((random.standard_normal((2 * SIDE, VOCABULARY, WIDTH)) * 0.1).astype(np.float32),
-                   np.zeros((WIDTH + 1, CLASSES), np.float32), np.zeros((CLASSES, WIDTH + 1, MEMBERS), np.float32))
+        often = np.log(np.maximum(occurrences.reshape(CLASSES, MEMBERS), 0.01))
+        classes, members = np.zeros((WIDTH + 1, CLASSES), np.float32), np.zeros((CLASSES, WIDTH + 1, MEMBERS), np.float32)
+        classes[-1], members[:, -1] = np.logaddexp.reduce(often, axis=1), often
+        classes[-1] -= classes[-1].max()
+        members[:, -1] -= members[:, -1].max(axis=1, keepdims=True)
+        return cls((random.standard_normal((2 * SIDE, VOCABULARY, WIDTH)) * 0.1).astype(np.float32), classes, members)
 
     def parts(self) -> tuple[np.ndarray, ...]:
         return self.words, self.classes, self.members
 
     def hidden(self, around: np.ndarray) -> np.ndarray:
-        """State for each row of neighbours, with a constant 1 behind it."""
-        total = self.words[0][around[:, 0]]
-        for place in range(1, 2 * SIDE):
-            total += self.words[place][around[:, place]]
-        return np.column_stack([np.tanh(total), np.ones(len(around), np.float32)])
+        """One column of state for each column of neighbours, with a constant 1 below it."""
+        total = self.words[0].take(around[0], axis=0)
+        for words, near in zip(self.words[1:], around[1:]):
+            total += words.take(near, axis=0)
+        state = np.ones((WIDTH + 1, len(total)), np.float32)
+        np.tanh(total.T, out=state[:WIDTH])
+        return state
 
     def log_probabilities(self, around: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Natural log of the probability of each word, given its neighbours."""
         order = np.argsort(words, kind="stable")
-        state, chosen = np.ascontiguousarray(self.hidden(around[order]).T), words[order]
+        state, chosen = self.hidden(around[:, order]), words[order]
         found = _log_share(self.classes.T @ state, chosen // MEMBERS)
         for group, rows in _class_runs(chosen):
             found[rows] += _log_share(self.members[group].T @ state[:, rows], chosen[rows] % MEMBERS)
@@ -78,30 +85,36 @@ class WindowNetwork:
     def learn(self, around: np.ndarray, words: np.ndarray) -> None:
         """One gradient step on hidden words and their neighbours."""
         order = np.argsort(words, kind="stable")
-        around, words = around[order], words[order]
-        state, rate = self.hidden(around), STEP_SIZE / sqrt(len(words))
-        error = _softmax(state @ self.classes)
-        error[np.arange(len(words)), words // MEMBERS] -= 1
-        back = error @ self.classes.T
-        self.classes -= rate * (state.T @ error)
+        around, words = around[:, order], words[order]
+        state = self.hidden(around)
+        error = _error(self.classes.T @ state, words // MEMBERS)
+        back = self.classes @ error
+        self.classes -= _rate(len(words)) * (state @ error.T)
         for group, rows in _class_runs(words):
-            error = _softmax(state[rows] @ self.members[group])
-            error[np.arange(len(error)), words[rows] % MEMBERS] -= 1
-            back[rows] += error @ self.members[group].T
-            self.members[group] -= rate * (state[rows].T @ error)
-        back = (back * (1 - state * state))[:, :WIDTH] * rate
-        for place in range(2 * SIDE):
-            by_word = np.argsort(around[:, place], kind="stable")
-            near = around[by_word, place]
-            first = np.flatnonzero(np.diff(near, prepend=-1))
-            self.words[place][near[first]] -= np.add.reduceat(back[by_word], first)
-
-
-def _softmax(odds: np.ndarray) -> np.ndarray:
-    """Softmax of each row, in place."""
-    odds -= odds.max(axis=1, keepdims=True)
+            error = _error(self.members[group].T @ state[:, rows], words[rows] % MEMBERS)
+            back[:, rows] += self.members[group] @ error
+            self.members[group] -= _rate(rows.stop - rows.start) * (state[:, rows] @ error.T)
+        back *= 1 - state * state
+        steps = np.ascontiguousarray(back[:WIDTH].T)
+        for table, near in zip(self.words, around):
+            by_word = np.argsort(near, kind="stable")
+            near = near[by_word]
+            first = np.flatnonzero(np.concatenate([[True], near[1:] != near[:-1]]))
+            times = np.diff(first, append=len(near))
+            table[near[first]] -= _rate(times)[:, None] * np.add.reduceat(steps.take(by_word, axis=0), first)
+
+
+def _rate(times: int | np.ndarray) -> np.float32 | np.ndarray:
+    """What a weight moves by per unit of its slope summed over ``times`` words: nearly the mean where they are many, little where few."""
+    return np.float32(1) / (times + np.float32(FEW_WORDS))
+
+
+def _error(odds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Softmax of each column less 1 in its chosen row, in place."""
+    odds -= odds.max(axis=0)
     np.exp(odds, out=odds)
-    odds /= odds.sum(axis=1, keepdims=True)
+    odds /= odds.sum(axis=0)
+    odds[chosen, np.arange(len(chosen))] -= 1
     return odds
 
 
@@ -146,51 +159,72 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return materialize(docs.sparkSession, words.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
 
 
-def vocabulary(counts: DataFrame) -> tuple[dict[str, int], int]:
-    """Numbers of the most frequent words, and the occurrences of all others together."""
+def vocabulary(counts: DataFrame) -> tuple[dict[str, int], np.ndarray]:
+    """Numbers of the most frequent words, and the occurrences of each number; those of UNKNOWN are of all other words together."""
     most = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - 2).collect()
     total = counts.agg(F.sum("n")).first()[0] or 0
-    return {row["word"]: k for k, row in enumerate(most, start=2)}, total - sum(row["n"] for row in most)
+    occurrences = np.zeros(VOCABULARY, np.int64)
+    occurrences[2:2 + len(most)] = [row["n"] for row in most]
+    occurrences[UNKNOWN] = total - occurrences.sum()
+    return {row["word"]: k for k, row in enumerate(most, start=2)}, occurrences
 
 
-def _numbers(words: list[str], known: dict[str, int]) -> np.ndarray:
-    """Numbers of a text's words with the end mark on both sides, wide enough for every window."""
-    inner = np.fromiter(map(known.get, words, repeat(UNKNOWN)), dtype=np.int32, count=len(words))
-    return np.concatenate([np.full(SIDE, END, np.int32), inner, np.full(SIDE, END, np.int32)])
+def _number(batches: Iterator[pa.RecordBatch], known: dict[str, int]) -> Iterator[pa.RecordBatch]:
+    """Each text as the numbers of its words, and its distinct words outside the vocabulary with their occurrences."""
+    for batch in (whole.slice(first, _ROWS) for whole in batches for first in range(0, whole.num_rows, _ROWS)):
+        numbers, others, times, ends = [], [], [], [0]
+        for text in batch.column(1):
+            words = _words(text.as_py())
+            numbers.append(np.fromiter(map(known.get, words, repeat(UNKNOWN)), np.int16, len(words)).tobytes())
+            counted = Counter(filterfalse(known.__contains__, words))
+            others.extend(counted)
+            times.extend(counted.values())
+            ends.append(len(others))
+        lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), part)
+                 for part in (pa.array(others, pa.string()), pa.array(times, pa.int64()))]
+        yield pa.record_batch([batch.column(0), pa.array(numbers, pa.binary()), *lists], names=["id", "numbers", "others", "times"])
 
 
-def _around(numbers: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return np.stack([numbers[at + shift] for shift in range(-SIDE, SIDE + 1) if shift], axis=1)
+def _hidden_in(turn: int, rounds: int, size: int) -> np.ndarray:
+    """Places, in a text of ``size`` words, that a round hides. Each place has one round; no regular pattern, so that also texts with one show all their words."""
+    mixed = np.arange(size, dtype=np.uint32) * np.uint32(0x9E3779B9) >> np.uint32(16)
+    return np.flatnonzero(mixed % np.uint32(rounds) == turn)
 
 
-def _hidden_in(turn: int, rounds: int, size: int) -> np.ndarray:
-    """Places of the words of a text of ``size`` words that a round hides; each word has one round, drawn alike every time."""
-    return np.flatnonzero(np.random.default_rng(size).integers(rounds, size=size) == turn)
+def _windows(numbers: bytes, turn: int = 0, rounds: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbours, by place, of the words of a text that a round hides, and those words. END marks lie around a text."""
+    ends = np.full(SIDE, END, np.int16)
+    marked = np.concatenate([ends, np.frombuffer(numbers, np.int16), ends])
+    size = len(marked) - 2 * SIDE
+    places = [marked[shift:shift + size] for shift in range(2 * SIDE + 1)]
+    if rounds > 1:
+        at = _hidden_in(turn, rounds, size)
+        places = [place[at] for place in places]
+    words = places.pop(SIDE)
+    return np.stack(places), words
 
 
-def _train(batches: Iterator[pa.RecordBatch], known: dict[str, int], start: WindowNetwork, turn: int,
-           rounds: int) -> Iterator[pa.RecordBatch]:
-    """The network after the words that a task hides in this round, weighted by their number."""
-    network = WindowNetwork(*(part.copy() for part in start.parts()))
-    seen, held = 0, []
+def _joined(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate([around for around, _ in held], axis=1), np.concatenate([words for _, words in held])
 
-    def step() -> int:
-        around, words = (np.concatenate(parts) for parts in zip(*held))
-        for at in range(0, len(words), STEP_WORDS):
-            network.learn(around[at:at + STEP_WORDS], words[at:at + STEP_WORDS])
-        held.clear()
-        return len(words)
 
+def _train(batches: Iterator[pa.RecordBatch], start: WindowNetwork, turn: int, rounds: int) -> Iterator[pa.RecordBatch]:
+    """The network after the words that a task hides in this round, weighted by their number."""
+    network = WindowNetwork(*(part.copy() for part in start.parts()))
+    seen, held, kept = 0, [], 0
     for batch in batches:
-        for text in batch.column(0):
-            numbers = _numbers(_words(text.as_py()), known)
-            at = _hidden_in(turn, rounds, len(numbers) - 2 * SIDE) + SIDE
-            if len(at):
-                held.append((_around(numbers, at), numbers[at]))
-            if sum(len(words) for _, words in held) >= STEP_WORDS:
-                seen += step()
-    if held:
-        seen += step()
+        for numbers in batch.column(0):
+            held.append(_windows(numbers.as_py(), turn, rounds))
+            kept += len(held[-1][1])
+            if kept >= STEP_WORDS:
+                around, words = _joined(held)
+                whole = kept - kept % STEP_WORDS
+                for at in range(0, whole, STEP_WORDS):
+                    network.learn(around[:, at:at + STEP_WORDS], words[at:at + STEP_WORDS])
+                seen, kept, held = seen + whole, kept - whole, [(around[:, whole:], words[whole:])]
+    if kept:
+        network.learn(*_joined(held))
+        seen += kept
     if seen:
         weights = np.concatenate([(part.astype(np.float32) * seen).ravel() for part in network.parts()])
         yield pa.record_batch([pa.array([seen], pa.int64()), pa.array([weights.tobytes()])], names=["seen", "weights"])
@@ -200,11 +234,11 @@ def _added(a: tuple[int, np.ndarray], b: tuple[int, np.ndarray]) -> tuple[int, n
     return a[0] + b[0], a[1] + b[1]
 
 
-def train(docs: DataFrame, known: dict[str, int], rounds: int = ROUNDS, text_col: str = "text") -> WindowNetwork:
+def train(numbered: DataFrame, occurrences: np.ndarray, rounds: int = ROUNDS) -> WindowNetwork:
     """Train on every word of all documents, each in one round. Sums are formed in a tree of tasks, so the driver gets a few networks only."""
-    network = WindowNetwork.start()
+    network = WindowNetwork.start(occurrences)
     for turn in range(rounds):
-        trained = docs.select(text_col).mapInArrow(partial(_train, known=known, start=network, turn=turn, rounds=rounds), "seen long, weights binary").rdd
+        trained = numbered.select("numbers").mapInArrow(partial(_train, start=network, turn=turn, rounds=rounds), "seen long, weights binary").rdd
         sums = trained.map(lambda row: (row["seen"], np.frombuffer(row["weights"], np.float32)))
         depth = max(2, ceil(log(max(trained.getNumPartitions(), 2), 16)))
         seen, weights = sums.treeAggregate((0, np.float32(0)), _added, _added, depth)
@@ -215,45 +249,28 @@ def train(docs: DataFrame, known: dict[str, int], rounds: int = ROUNDS, text_col
     return network
 
 
-def _scored(batches: Iterator[pa.RecordBatch], known: dict[str, int], network: WindowNetwork) -> Iterator[pa.RecordBatch]:
-    """Score rows by the network alone, and list each row's distinct words outside the vocabulary."""
-    for batch in (whole.slice(first, _ROWS) for whole in batches for first in range(0, whole.num_rows, _ROWS)):
+def _scored(batches: Iterator[pa.RecordBatch], network: WindowNetwork) -> Iterator[pa.RecordBatch]:
+    """Score rows by the network alone."""
+    for batch in batches:
         sums, sizes, held, owners, kept = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64), [], [], 0
-        others, times, ends = [], [], [0]
-
-        def flush() -> None:
-            around, words = (np.concatenate(parts) for parts in zip(*held))
-            sums[:] += np.bincount(np.concatenate(owners), network.log_probabilities(around, words), len(sums))
-            held.clear()
-            owners.clear()
-
-        for row, text in enumerate(batch.column(1)):
-            words = _words(text.as_py())
-            numbers = _numbers(words, known)
+        for row, numbers in enumerate(batch.column(1)):
+            around, words = _windows(numbers.as_py())
             sizes[row] = len(words)
-            counted = Counter(filterfalse(known.__contains__, words))
-            others.extend(counted)
-            times.extend(counted.values())
-            ends.append(len(others))
-            for start in range(SIDE, len(numbers) - SIDE, _BLOCK):
-                at = np.arange(start, min(start + _BLOCK, len(numbers) - SIDE))
-                held.append((_around(numbers, at), numbers[at]))
-                owners.append(np.full(len(at), row))
-                kept += len(at)
+            for start in range(0, len(words), _BLOCK):
+                held.append((around[:, start:start + _BLOCK], words[start:start + _BLOCK]))
+                owners.append(np.full(len(held[-1][1]), row))
+                kept += len(owners[-1])
                 if kept >= _BLOCK:
-                    flush()
-                    kept = 0
+                    sums += np.bincount(np.concatenate(owners), network.log_probabilities(*_joined(held)), len(sums))
+                    held, owners, kept = [], [], 0
         if held:
-            flush()
-        lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), part)
-                 for part in (pa.array(others, pa.string()), pa.array(times, pa.int64()))]
-        yield pa.record_batch([batch.column(0), pa.array(sizes), pa.array(sums), *lists],
-                              names=["id", "n_words", "log_likelihood", "others", "times"])
+            sums += np.bincount(np.concatenate(owners), network.log_probabilities(*_joined(held)), len(sums))
+        yield pa.record_batch([batch.column(0), pa.array(sizes), pa.array(sums)], names=["row", "n_words", "log_likelihood"])
 
 
-def _share_sums(scored: DataFrame, counts: DataFrame, total: int) -> DataFrame:
+def _share_sums(numbered: DataFrame, counts: DataFrame, total: int) -> DataFrame:
     """(row, shares): summed log-shares of a row's words outside the vocabulary among their ``total`` occurrences."""
-    pairs = scored.select("row", F.explode(F.arrays_zip("others", "times")).alias("pair"))
+    pairs = numbered.select("row", F.explode(F.arrays_zip("others", "times")).alias("pair"))
     pairs = pairs.select("row", F.col("pair.others").alias("word"), F.col("pair.times").alias("times"))
     share = F.ln("n") - F.lit(log(max(total, 1)))
     return pairs.join(counts, "word").groupBy("row").agg(F.sum(F.col("times") * share).alias("shares"))
@@ -268,13 +285,15 @@ def score_documents(spark: SparkSession, docs: DataFrame, rounds: int = ROUNDS,
     null mean. Equal texts score alike. An empty table gives no rows.
     """
     counts = word_counts(docs, text_col)
-    known, total = vocabulary(counts)
-    network = train(docs, known, rounds, text_col)
+    known, occurrences = vocabulary(counts)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    scored = texts.mapInArrow(partial(_scored, known=known, network=network),
-                              f"id {texts.schema['id'].dataType.simpleString()}, n_words long, log_likelihood double, "
-                              "others array<string>, times array<long>")
-    scored = materialize(spark, scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    whole = scored.join(_share_sums(scored, counts, total), "row", "left").select(
+    numbered = texts.mapInArrow(partial(_number, known=known), f"id {texts.schema['id'].dataType.simpleString()}, numbers binary, "
+                                                               "others array<string>, times array<long>")
+    numbered = materialize(spark, numbered.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    network = train(numbered, occurrences, rounds)
+    scored = numbered.select(F.struct("row", "id").alias("row"), "numbers").mapInArrow(
+        partial(_scored, network=network), f"row {numbered.select(F.struct('row', 'id')).schema[0].dataType.simpleString()}, n_words long, log_likelihood double")
+    scored = scored.select("row.*", "n_words", "log_likelihood")
+    whole = scored.join(_share_sums(numbered, counts, int(occurrences[UNKNOWN])), "row", "left").select(
         "id", "n_words", (F.col("log_likelihood") + F.coalesce("shares", F.lit(0.0))).alias("log_likelihood"))
     return whole.withColumn("per_word", F.try_divide("log_likelihood", F.when(F.col("n_words") > 0, F.col("n_words"))))

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -130,14 +131,43 @@ def test_language_model_prefers_usual_order(spark):
 
 
 @pytest.mark.parametrize("rounds", [1, 2, 3])
-def test_language_model_learns_every_word_once(monkeypatch, rounds):
+@pytest.mark.parametrize("step", [7, 8192])
+def test_language_model_learns_every_word_once(monkeypatch, rounds, step):
     learned = Counter()
-    monkeypatch.setattr(pseudo_likelihood.WindowNetwork, "learn", lambda self, around, words: learned.update(words.tolist()))
+    monkeypatch.setattr(pseudo_likelihood, "STEP_WORDS", step)
+    monkeypatch.setattr(pseudo_likelihood.WindowNetwork, "learn",
+                        lambda self, around, words: learned.update(zip(*around.tolist(), words.tolist())))
     known = {f"w{i}": i for i in range(2, 2000)}
-    texts = pa.record_batch([pa.array([" ".join(list(known)[:900]), None, " ".join(list(known)[900:]), ""])], names=["text"])
+    texts = pa.record_batch([pa.array(range(5)), pa.array([" ".join(list(known)[:900]), None, " ".join(list(known)[900:]), "", "w5"])], names=["id", "text"])
+    numbered = [batch.select(["numbers"]) for batch in pseudo_likelihood._number(iter([texts]), known)]
+    start = pseudo_likelihood.WindowNetwork.start(np.ones(pseudo_likelihood.VOCABULARY))
     for turn in range(rounds):
-        list(pseudo_likelihood._train(iter([texts]), known, pseudo_likelihood.WindowNetwork.start(), turn, rounds))
-    assert learned == Counter(known.values())
+        list(pseudo_likelihood._train(iter(numbered), start, turn, rounds))
+    end, want = pseudo_likelihood.END, Counter([(1, 1, 1, 1, 5)])
+    for part in (range(2, 902), range(902, 2000)):
+        marked = [end, end, *part, end, end]
+        want.update((*marked[i - 2:i], *marked[i + 1:i + 3], marked[i]) for i in range(2, len(marked) - 2))
+    assert learned == want
+
+
+def test_language_model_beats_word_frequencies_on_few_texts(spark):
+    # Made-up texts in which a word tells the next one; a task gets a few hundred words.
+    draw = random.Random(3)
+    texts = [" ".join(f"a{k} b{k}" for k in draw.choices(range(20), k=10)) for _ in range(200)]
+    counts = Counter(" ".join(texts).split())
+    known = {word: number for number, word in enumerate(counts, start=2)}
+    occurrences = np.zeros(pseudo_likelihood.VOCABULARY)
+    occurrences[2:2 + len(counts)] = list(counts.values())
+    numbered = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(8).mapInArrow(
+        partial(pseudo_likelihood._number, known=known), "id long, numbers binary, others array<string>, times array<long>").cache()
+    rows = numbered.select("id", "numbers").toArrow().to_batches()
+
+    def total(network):
+        return sum(sum(batch.column(2).to_pylist()) for batch in pseudo_likelihood._scored(iter(rows), network))
+
+    frequencies = sum(n * np.log(n / counts.total()) for n in counts.values())
+    assert total(pseudo_likelihood.WindowNetwork.start(occurrences)) == pytest.approx(frequencies, rel=0.01)
+    assert total(pseudo_likelihood.train(numbered, occurrences)) > frequencies
 
 
 def test_language_model_tells_rare_words_apart(spark, monkeypatch):
