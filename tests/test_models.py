@@ -50,6 +50,26 @@ def test_forest_learns_and_round_trips(spark):
     assert lo <= p[0] and p[1] <= hi
 
 
+def test_fits_do_not_take_a_task_per_partition(spark, monkeypatch):
+    cols = ["series_id", "timestamp", *FEATURE_COLUMNS, "future_aqi_day1", "future_aqi_day2", "future_aqi_day3"]
+    df = spark.createDataFrame([("S", i, *[float(i % (k + 2)) for k in range(len(cols) - 2)]) for i in range(400)], cols).repartition(16)
+    fitted, pipeline = [], TR.forest_pipeline
+
+    class Recorded:
+        def __init__(self, *args):
+            self.args = args
+
+        def fit(self, rows):
+            fitted.append((rows.rdd.getNumPartitions(), rows.count()))
+            return pipeline(*self.args).fit(rows)
+    monkeypatch.setattr(TR, "forest_pipeline", Recorded)
+    for rows_per_task, tasks in ((1000, 1), (10, -(-spark.sparkContext.defaultParallelism // 3))):
+        fitted.clear()
+        settings = TR.ForestSettings(num_trees=2, max_depth=2, rows_per_task=rows_per_task)
+        models = TR.train_horizon_models(spark, df, work_path(spark, "test_tasks"), settings)
+        assert fitted == [(tasks, 400)] * 3 and models[0].training_rows == 400
+
+
 def test_select_models_latest_unless_pinned(spark):
     reg = spark.createDataFrame(
         [(1, "aqi_model_day1", 1, 1, "p1", ["a"]), (2, "aqi_model_day1", 2, 1, "p2", ["b", "a"]),
