@@ -200,3 +200,18 @@ def test_table_as_of_a_batch_comes_from_the_kept_log(spark, sf0001, monkeypatch)
     monkeypatch.setattr(IN, "replay_batches", None)
     assert rows(jobs.replay_table_as_of(spark, sf0001, 10**9, root)) == final
     assert rows(jobs.replay_table_as_of(spark, sf0001, 0, root)) == rows(read_table(spark, sf0001, "aqi_features").select(*FEATURE_TABLE_COLUMNS))
+
+
+def test_merging_gets_new_rows_that_no_longer_search_the_table(spark):
+    stored = spark.createDataFrame([("A", 3600, 10, 5), ("A", 7200, 20, 9)], "series_id string, timestamp long, aqi int, arrival_seq long")
+    new = stored.selectExpr("series_id", "timestamp", "aqi + 1 AS aqi", "7L AS arrival_seq")
+    fill = [F.lit(None).alias(c) for c in FEATURE_TABLE_COLUMNS if c not in stored.columns]
+    table, got = FeatureTable(spark, work_path(spark, "test_arrived")), []
+    table.create(stored.select("*", *fill))
+
+    def merge(_, arrived):
+        got.append(arrived)
+        return arrived
+    table.upsert(new.select("*", *fill), merge)
+    assert not [f for f in got[0].inputFiles() if table.path in f]
+    assert {(r.timestamp, r.aqi) for r in table.read().collect()} == {(3600, 11), (7200, 20)}
