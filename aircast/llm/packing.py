@@ -23,6 +23,7 @@ from aircast.llm.encoding import default_tokenizer, library_encoder
 from aircast.session import materialize
 
 SEQUENCE, END_ID = 2048, 0
+_NUMBERS, _NUMBER_SCHEMA = ("pack_task", "pack_number"), "pack_task int, pack_number long"
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, most: int, end_id: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
@@ -52,18 +53,36 @@ def _pieces(batches: Iterator[pa.RecordBatch], path: str, most: int, end_id: int
         yield pa.record_batch(columns, names=fields)
 
 
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the task and each piece's number among the task's pieces of its length."""
+    task, seen = TaskContext.get().partitionId(), Counter()
+    for batch in batches:
+        numbers = []
+        for length in batch.column(batch.schema.get_field_index("length")).to_pylist():
+            numbers.append(seen[length])
+            seen[length] += 1
+        yield pa.record_batch([*batch.columns, pa.array([task] * len(numbers), pa.int32()), pa.array(numbers, pa.int64())],
+                              names=[*batch.schema.names, *_NUMBERS])
+
+
+def _numbered_pieces(batches: Iterator[pa.RecordBatch], **how) -> Iterator[pa.RecordBatch]:
+    return _numbered(_pieces(batches, **how))
+
+
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, most: int = SEQUENCE, end_id: int = END_ID,
-                 with_ids: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 with_ids: bool = True, id_col: str = "doc_id", text_col: str = "text", numbered: bool = False) -> DataFrame:
     """(id, piece, start, length, ids_crc32, ids) of every document: its ids with ``end_id`` behind them.
 
     Documents of more than ``most`` tokens are cut into pieces of that length, of which the
     first may be shorter. Null and empty texts give one piece that holds only the end id.
     ``ids`` are little-endian unsigned 32-bit integers; they are left out on request.
+    ``numbered`` adds the numbers that ``pack`` would otherwise give in a second Python process
+    beside each one that holds a tokenizer. Pack such pieces all together, none left out.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
-    return rows.mapInArrow(partial(_pieces, path=tokenizer or default_tokenizer(), most=most, end_id=end_id, with_ids=with_ids),
-                           schema + ", ids binary" * with_ids)
+    work = partial(_numbered_pieces if numbered else _pieces, path=tokenizer or default_tokenizer(), most=most, end_id=end_id, with_ids=with_ids)
+    return rows.mapInArrow(work, schema + ", ids binary" * with_ids + f", {_NUMBER_SCHEMA}" * numbered)
 
 
 def fullest(counts: Counter, room: int) -> list[int]:
@@ -119,18 +138,6 @@ def plan_sequences(counts: dict[int, int], room: int) -> dict[int, np.ndarray]:
     return {n: np.array(rows, dtype=np.int64) for n, rows in places.items()}
 
 
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the task and each piece's number among the task's pieces of its length."""
-    task, seen = TaskContext.get().partitionId(), Counter()
-    for batch in batches:
-        numbers = []
-        for length in batch.column(batch.schema.get_field_index("length")).to_pylist():
-            numbers.append(seen[length])
-            seen[length] += 1
-        yield pa.record_batch([*batch.columns, pa.array([task] * len(numbers), pa.int32()), pa.array(numbers, pa.int64())],
-                              names=[*batch.schema.names, "pack_task", "pack_number"])
-
-
 def _placed(batches: Iterator[pa.RecordBatch], places: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         length = batch.column(batch.schema.get_field_index("length")).to_numpy()
@@ -156,8 +163,11 @@ def pack(spark: SparkSession, pieces: DataFrame, room: int = SEQUENCE) -> DataFr
     get places of their own. An empty table gives no rows.
     """
     pieces = pieces.drop("sequence_id", "offset").withColumn("length", F.col("length").cast("long"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    rows = materialize(spark, pieces.mapInArrow(_numbered, f"{schema}, pack_task int, pack_number long"), "pieces")
+    kept = [f for f in pieces.schema if f.name not in _NUMBERS]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
+    if len(pieces.columns) < len(kept) + len(_NUMBERS):
+        pieces = pieces.drop(*_NUMBERS).mapInArrow(_numbered, f"{schema}, {_NUMBER_SCHEMA}")
+    rows = materialize(spark, pieces, "pieces")
     counts = rows.groupBy("length", "pack_task").agg(F.count("*").alias("pack_count"))
     totals = {length: count for length, count in counts.groupBy("length").agg(F.sum("pack_count")).collect()}
     if any(length is None or not 0 < length <= room for length in totals):
@@ -165,6 +175,6 @@ def pack(spark: SparkSession, pieces: DataFrame, room: int = SEQUENCE) -> DataFr
     earlier = Window.partitionBy("length").orderBy("pack_task").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("length", "pack_task", F.coalesce(F.sum("pack_count").over(earlier), F.lit(0)).alias("pack_before"))
     numbered = rows.join(before, ["length", "pack_task"]).withColumn("pack_number", F.col("pack_number") + F.col("pack_before"))
-    names = [f"`{f.name}`" for f in pieces.schema]
+    names = [f"`{f.name}`" for f in kept]
     return numbered.select(*names, "pack_number").mapInArrow(
         partial(_placed, places=plan_sequences(totals, room)), f"{schema}, sequence_id long, offset long")

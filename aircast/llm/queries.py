@@ -80,7 +80,7 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every piece of every document in sequences of at most 2048 tokens."""
-    pieces = packing.token_pieces(_table(spark, data_dir, "documents"), with_ids=False)
+    pieces = packing.token_pieces(_table(spark, data_dir, "documents"), with_ids=False, numbered=True)
     return packing.pack(spark, pieces).withColumnRenamed("id", "doc_id")
 
 

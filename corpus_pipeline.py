@@ -49,7 +49,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the documents' tokens into sequences of at most 2048."""
-    return packing.pack(spark, packing.token_pieces(docs, with_ids=False)).withColumnRenamed("id", "doc_id")
+    return packing.pack(spark, packing.token_pieces(docs, with_ids=False, numbered=True)).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

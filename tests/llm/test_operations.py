@@ -57,6 +57,19 @@ def test_packing_leaves_no_gap_and_needs_few_sequences(spark, docs):
     assert sorted(packing.fullest(Counter({7: 1, 5: 2, 4: 1}), 10)) == [5, 5]
 
 
+def test_packing_takes_one_python_process_a_task(spark, docs, monkeypatch):
+    plans, written = [], packing.materialize
+
+    def recorded(spark, rows, name):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return written(spark, rows, name)
+    monkeypatch.setattr(packing, "materialize", recorded)
+    rows = packing.pack(spark, packing.token_pieces(docs, most=64, numbered=True), 64).collect()
+    assert [plan.count("MapInArrow") for plan in plans] == [1]
+    assert len({(r["sequence_id"], r["offset"]) for r in rows}) == len(rows)
+    assert sorted(r[:6] for r in rows) == sorted(r[:6] for r in packing.token_pieces(docs, most=64).collect())
+
+
 @pytest.mark.parametrize("named", [chunk_dedup.digest, len])
 def test_exact_duplicates_also_when_digests_clash(spark, docs, named):
     found = {r["id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in chunk_dedup.exact_duplicates(spark, docs, named=named).collect()}
